@@ -122,3 +122,120 @@ def documents_word_pair_frequencies(spark: SparkSession, tables_dir: str) -> Dat
     """Relative frequencies of following words within the lines of the documents' texts."""
     lines = C.lines_of_texts(read_table(spark, tables_dir, "documents"))
     return C.relative_frequencies(C.pair_counts(C.events_from_lines(lines)))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+#
+# Independent statements of what the queries above return, for DuckDB over the
+# tables registered as views under their names.  Neighbor events are written
+# as a range self-join: an occurrence at ``pos`` pairs with every later
+# position of its sequence before the item's next occurrence (``lead``).
+
+
+def _items_of(line: str) -> str:
+    """DuckDB expression: a basket line split on single spaces (one trailing CR removed)."""
+    s = f"(CASE WHEN suffix({line}, chr(13)) THEN {line}[1:-2] ELSE {line} END)"
+    return f"(CASE WHEN rtrim({s}, ' ') = '' AND {s} <> '' THEN []::VARCHAR[] ELSE string_split(rtrim({s}, ' '), ' ') END)"
+
+
+def _events_sql(positions: str) -> str:
+    """Neighbor events ``(seq_id, pos, item, neighbor_pos, neighbor)`` of a ``(seq_id, pos, item)`` relation."""
+    return f"""
+WITH t AS ({positions}),
+a AS (SELECT *, lead(pos) OVER (PARTITION BY seq_id, item ORDER BY pos) AS stop FROM t),
+ev AS (
+  SELECT a.seq_id, a.pos, a.item, b.pos AS neighbor_pos, b.item AS neighbor
+  FROM a JOIN t b ON a.seq_id = b.seq_id AND b.pos > a.pos AND (a.stop IS NULL OR b.pos < a.stop)
+)
+"""
+
+
+BASKET_POSITIONS_SQL = f"""
+SELECT line_id AS seq_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS item
+FROM (SELECT line_id, {_items_of('line')} AS items FROM item_seq_lines)
+"""
+
+BASKET_EVENTS_SQL = _events_sql(BASKET_POSITIONS_SQL)
+
+ITEM_SEQUENCES_SQL = f"SELECT line_id, {_items_of('line')} AS items FROM item_seq_lines"
+
+NEIGHBOR_PAIRS_SQL = BASKET_EVENTS_SQL + """
+SELECT seq_id AS line_id, pos, item, neighbor_pos, neighbor FROM ev
+"""
+
+PAIR_COUNTS_SQL = BASKET_EVENTS_SQL + "SELECT item, neighbor, count(*) AS n FROM ev GROUP BY item, neighbor"
+
+ITEM_NEIGHBOR_TOTALS_SQL = BASKET_EVENTS_SQL + "SELECT item, count(*) AS total FROM ev GROUP BY item"
+
+_RELATIVE = """
+, p AS (SELECT item, neighbor, count(*) AS n FROM ev GROUP BY item, neighbor),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY item) AS BIGINT) AS total FROM p)
+"""
+
+PAIR_RELATIVE_FREQUENCIES_SQL = BASKET_EVENTS_SQL + _RELATIVE + """
+SELECT item, neighbor, n, total, CAST(n AS DOUBLE) / total AS freq FROM r
+"""
+
+MOST_LIKELY_NEXT_ITEM_SQL = BASKET_EVENTS_SQL + _RELATIVE + """
+SELECT item, neighbor, n, total, CAST(n AS DOUBLE) / total AS freq FROM (
+  SELECT *, row_number() OVER (PARTITION BY item ORDER BY n DESC, neighbor) AS k FROM r) WHERE k = 1
+"""
+
+TOP_NEIGHBORS_PER_ITEM_SQL = BASKET_EVENTS_SQL + _RELATIVE + """
+SELECT item, CAST(k AS INTEGER) AS rank, neighbor, n, total, CAST(n AS DOUBLE) / total AS freq FROM (
+  SELECT *, row_number() OVER (PARTITION BY item ORDER BY n DESC, neighbor) AS k FROM r) WHERE k <= 3
+"""
+
+TWO_STEP_NEIGHBOR_FREQUENCIES_SQL = BASKET_EVENTS_SQL + _RELATIVE + """
+, f AS (SELECT item, neighbor, CAST(n AS DOUBLE) / total AS p FROM r)
+SELECT a.item, b.neighbor AS target, sum(a.p * b.p) AS prob2
+FROM f a JOIN f b ON a.neighbor = b.item GROUP BY a.item, b.neighbor
+"""
+
+ITEM_OCCURRENCE_COUNTS_SQL = r"""
+SELECT item, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS item FROM item_seq_lines)
+GROUP BY item
+"""
+
+PAIR_LISTING_SQL = BASKET_EVENTS_SQL + _RELATIVE + """
+SELECT item, neighbor, item || ',' || neighbor AS key, CAST(n AS VARCHAR) || '/' || CAST(total AS VARCHAR) AS value FROM r
+UNION ALL
+SELECT DISTINCT item, NULL, item || ',*', CAST(total AS VARCHAR) FROM r
+"""
+
+
+def _stripe_listing_sql(separator: str) -> str:
+    return BASKET_EVENTS_SQL + _RELATIVE + f"""
+SELECT item, string_agg('(' || neighbor || ' ' || CAST(n AS VARCHAR) || '/' || CAST(total AS VARCHAR) || ')', '{separator}' ORDER BY neighbor)
+       || '{separator}' AS value
+FROM r GROUP BY item
+"""
+
+
+STRIPE_LISTING_SQL = _stripe_listing_sql(" ")
+HYBRID_LISTING_SQL = _stripe_listing_sql("")
+
+EVENT_TYPE_PAIR_FREQUENCIES_SQL = _events_sql("""
+SELECT user_id AS seq_id, event_type AS item,
+       row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type) - 1 AS pos
+FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL
+""") + _RELATIVE + """
+SELECT item, neighbor, n, total, CAST(n AS DOUBLE) / total AS freq FROM r
+"""
+
+CONVERSATION_ROLE_TRANSITIONS_SQL = _events_sql("""
+SELECT conv_id AS seq_id, role AS item,
+       row_number() OVER (PARTITION BY conv_id ORDER BY turn, role) - 1 AS pos
+FROM conversations WHERE conv_id IS NOT NULL AND turn IS NOT NULL AND role IS NOT NULL
+""") + _RELATIVE + """
+SELECT item, neighbor, n, total, CAST(n AS DOUBLE) / total AS freq FROM r
+"""
+
+DOCUMENTS_WORD_PAIR_FREQUENCIES_SQL = _events_sql(f"""
+SELECT seq_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS pos, unnest(items) AS item
+FROM (SELECT row_number() OVER () AS seq_id, {_items_of('line')} AS items
+      FROM (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL))
+""") + _RELATIVE + """
+SELECT item, neighbor, n, total, CAST(n AS DOUBLE) / total AS freq FROM r
+"""

@@ -184,3 +184,208 @@ def merge_host_size_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-host totals and truncated mean from stored partials, latest write of each batch."""
     partials = latest_writes(read_table(spark, tables_dir, "host_size_partials"))
     return L.merge_host_size_sums(partials, n_col="n_requests")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+#
+# Independent statements of what the queries above return, for DuckDB over the
+# tables registered as views under their names.  They parse with one
+# ``regexp_extract`` per group; Java's ASCII classes are spelled out because
+# DuckDB's ``\s`` does not include vertical tab.
+
+_NS = r"[^ \t\n\v\f\r]"
+_WS = r"[ \t\n\v\f\r]"
+ACCESS_LOG_PATTERN_SQL = (
+    f"^({_NS}+) ({_NS}+) ({_NS}+) \\[([a-zA-Z0-9_:/]+{_WS}[+\\-][0-9]{{4}})\\] "
+    f'"({_NS}+) ({_NS}+) ({_NS}+)" ([0-9]{{3}}) ([0-9]+)'
+)
+
+# Every line with its parsed flag and sentinel-filled fields.
+PARSED_LOG_LINES_SQL = f"""
+WITH raw AS (
+  SELECT line_id, log_file, byte_offset, line,
+         coalesce(regexp_matches(line, '{ACCESS_LOG_PATTERN_SQL}'), false) AS matched,
+         TRY_CAST(regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 9) AS BIGINT) AS size9
+  FROM access_log_lines
+), recs AS (
+  SELECT line_id, log_file, byte_offset, line,
+         matched AND size9 IS NOT NULL AS is_parsed,
+         CASE WHEN matched AND size9 IS NOT NULL THEN regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 1) ELSE '' END AS host,
+         CASE WHEN matched AND size9 IS NOT NULL THEN regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 2) ELSE '' END AS ident,
+         CASE WHEN matched AND size9 IS NOT NULL THEN regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 3) ELSE '' END AS auth_user,
+         CASE WHEN matched AND size9 IS NOT NULL THEN regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 4) ELSE '' END AS time_text,
+         CASE WHEN matched AND size9 IS NOT NULL THEN regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 5) ELSE '' END AS method,
+         CASE WHEN matched AND size9 IS NOT NULL THEN regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 6) ELSE '' END AS endpoint,
+         CASE WHEN matched AND size9 IS NOT NULL THEN regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 7) ELSE '' END AS protocol,
+         CASE WHEN matched AND size9 IS NOT NULL THEN CAST(regexp_extract(line, '{ACCESS_LOG_PATTERN_SQL}', 8) AS INTEGER) ELSE 0 END AS status,
+         CASE WHEN matched AND size9 IS NOT NULL THEN size9 ELSE 0 END AS bytes
+  FROM raw
+)
+"""
+
+TYPED_REQUESTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT line_id, log_file, byte_offset, host, ident, auth_user, time_text, method, endpoint,
+       protocol, status, bytes, is_parsed FROM recs
+"""
+
+PARSED_REQUESTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT line_id, log_file, byte_offset, host, ident, auth_user, time_text, method, endpoint,
+       protocol, status, bytes FROM recs WHERE is_parsed
+"""
+
+STATUS_COUNTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT status, count(*) AS n FROM recs GROUP BY status ORDER BY n DESC, status LIMIT 100
+"""
+
+FREQUENT_HOSTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT host, count(*) AS n FROM recs GROUP BY host HAVING count(*) > 21 ORDER BY n DESC, host LIMIT 100
+"""
+
+FREQUENT_ENDPOINTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT endpoint, count(*) AS n FROM recs GROUP BY endpoint HAVING count(*) > 21
+ORDER BY n DESC, endpoint LIMIT 100
+"""
+
+TOP_ENDPOINTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT endpoint, n, CAST(row_number() OVER (ORDER BY n DESC, endpoint) AS INTEGER) AS rank
+FROM (SELECT endpoint, count(*) AS n FROM recs GROUP BY endpoint) ORDER BY n DESC, endpoint LIMIT 10
+"""
+
+TOP_HOSTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT host, n, CAST(row_number() OVER (ORDER BY n DESC, host) AS INTEGER) AS rank
+FROM (SELECT host, count(*) AS n FROM recs GROUP BY host) ORDER BY n DESC, host LIMIT 10
+"""
+
+MEAN_CONTENT_SIZE_SQL = PARSED_LOG_LINES_SQL + """
+SELECT CAST(sum(bytes) AS BIGINT) AS sum_bytes, count(*) AS n,
+       CAST(sum(bytes) // nullif(count(*), 0) AS BIGINT) AS avg_bytes FROM recs
+"""
+
+HOST_STATUS_COUNTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT host, status, count(*) AS n FROM recs GROUP BY host, status
+"""
+
+ENDPOINT_MEAN_SIZE_SQL = PARSED_LOG_LINES_SQL + """
+SELECT endpoint, count(*) AS n, CAST(sum(bytes) AS BIGINT) AS sum_bytes,
+       CAST(sum(bytes) // count(*) AS DOUBLE) AS avg_bytes
+FROM recs WHERE is_parsed GROUP BY endpoint
+"""
+
+TOP_HOSTS_BY_BYTES_SQL = PARSED_LOG_LINES_SQL + """
+SELECT host, sum_bytes, n, CAST(row_number() OVER (ORDER BY sum_bytes DESC, host) AS INTEGER) AS rank
+FROM (SELECT host, CAST(sum(bytes) AS BIGINT) AS sum_bytes, count(*) AS n FROM recs WHERE is_parsed GROUP BY host)
+ORDER BY sum_bytes DESC, host LIMIT 10
+"""
+
+REQUEST_METHOD_COUNTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT method, protocol, count(*) AS n FROM recs WHERE is_parsed GROUP BY method, protocol
+"""
+
+AUTH_USER_REQUEST_COUNTS_SQL = PARSED_LOG_LINES_SQL + """
+SELECT auth_user, count(*) AS n, CAST(sum(bytes) AS BIGINT) AS sum_bytes
+FROM recs WHERE is_parsed AND auth_user <> '-' GROUP BY auth_user
+"""
+
+UNPARSED_LINES_BY_FILE_SQL = PARSED_LOG_LINES_SQL + """
+, fields AS (
+  SELECT *, rtrim(CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END, ' ') AS t FROM recs
+)
+SELECT log_file, count(*) AS n_lines, count(*) FILTER (WHERE NOT is_parsed) AS n_unparsed,
+       count(*) FILTER (WHERE t <> '' AND string_split(t, ' ')[-1] = '-') AS n_dash_size
+FROM fields GROUP BY log_file
+"""
+
+HOURLY_REQUEST_COUNTS_SQL = PARSED_LOG_LINES_SQL + r"""
+, timed AS (
+  SELECT bytes, try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z') AS instant
+  FROM recs
+  WHERE is_parsed
+    AND regexp_matches(time_text, '^[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$')
+)
+SELECT make_timestamp(CAST(floor(epoch(instant) / 3600) AS BIGINT) * 3600 * 1000000) AS "hour",
+       count(*) AS n, CAST(sum(bytes) AS BIGINT) AS sum_bytes
+FROM timed WHERE instant IS NOT NULL GROUP BY 1
+"""
+
+
+def _report_sql(source: str, where: str, mean_requires_rows: bool) -> str:
+    mean_filter = "HAVING count(*) > 0" if mean_requires_rows else ""
+    return source + f"""
+, r AS (SELECT * FROM recs {where})
+SELECT * FROM (SELECT 'status' AS section, CAST(status AS VARCHAR) AS key, count(*) AS value
+               FROM r GROUP BY status ORDER BY value DESC, key LIMIT 100)
+UNION ALL
+SELECT * FROM (SELECT 'frequent_host', host, count(*) AS value FROM r GROUP BY host
+               HAVING count(*) > 21 ORDER BY value DESC, host LIMIT 100)
+UNION ALL
+SELECT * FROM (SELECT 'frequent_endpoint', endpoint, count(*) AS value FROM r GROUP BY endpoint
+               HAVING count(*) > 21 ORDER BY value DESC, endpoint LIMIT 100)
+UNION ALL
+SELECT * FROM (SELECT 'top_endpoint', endpoint, count(*) AS value FROM r GROUP BY endpoint
+               ORDER BY value DESC, endpoint LIMIT 10)
+UNION ALL
+SELECT 'mean_size', '', CAST(sum(bytes) // count(*) AS BIGINT) FROM r {mean_filter}
+"""
+
+
+LOG_REPORT_SQL = _report_sql(PARSED_LOG_LINES_SQL, "", True)
+PARSED_ONLY_LOG_REPORT_SQL = _report_sql(PARSED_LOG_LINES_SQL, "WHERE is_parsed", True)
+
+FIRST_DELIVERIES_SQL = """
+SELECT line_id, log_file, byte_offset, line, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_file, byte_offset ORDER BY line_id) AS k
+  FROM access_log_lines) WHERE k = 1
+"""
+
+DEDUPLICATED_LOG_REPORT_SQL = _report_sql(
+    PARSED_LOG_LINES_SQL.replace("FROM access_log_lines", f"FROM ({FIRST_DELIVERIES_SQL})"), "", True
+)
+
+# Per line: host (first field), last field and its integer value, by the
+# single-space split with one trailing CR removed and trailing empties dropped.
+SIZE_FIELDS_SQL = r"""
+WITH s AS (
+  SELECT line_id, log_file, line,
+         rtrim(CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END, ' ') AS t
+  FROM access_log_lines
+), f AS (
+  SELECT line_id, log_file, line, t,
+         string_split(t, ' ')[1] AS host, string_split(t, ' ')[-1] AS last
+  FROM s
+), k AS (
+  SELECT *, CASE WHEN line IS NULL OR t = '' THEN NULL
+                 WHEN regexp_matches(last, '^[+-]?[0-9]+$') THEN TRY_CAST(last AS BIGINT) END AS bytes,
+         CASE WHEN line IS NULL OR t = '' THEN 'rejected'
+              WHEN last = '-' THEN 'dash'
+              WHEN regexp_matches(last, '^[+-]?[0-9]+$') AND TRY_CAST(last AS BIGINT) IS NOT NULL THEN 'size'
+              ELSE 'rejected' END AS kind
+  FROM f
+)
+"""
+
+HOST_SIZE_RECORDS_SQL = SIZE_FIELDS_SQL + """
+SELECT line_id, host, bytes FROM k WHERE kind = 'size'
+"""
+
+HOST_MEAN_SIZE_SQL = SIZE_FIELDS_SQL + """
+SELECT host, CAST(sum(bytes) AS BIGINT) AS sum_bytes, count(*) AS n,
+       CAST(sum(bytes) // count(*) AS DOUBLE) AS avg_bytes
+FROM k WHERE kind = 'size' GROUP BY host
+"""
+
+HOST_MEAN_SIZE_BY_FILE_SQL = SIZE_FIELDS_SQL + """
+SELECT log_file, host, CAST(sum(bytes) AS BIGINT) AS sum_bytes, count(*) AS n,
+       CAST(sum(bytes) // count(*) AS DOUBLE) AS avg_bytes
+FROM k WHERE kind = 'size' GROUP BY log_file, host
+"""
+
+MERGED_HOST_SIZE_PARTIALS_SQL = """
+WITH latest AS (
+  SELECT p.* FROM host_size_partials p
+  JOIN (SELECT batch_id, max(written_at) AS w FROM host_size_partials GROUP BY batch_id) m
+    ON p.batch_id = m.batch_id AND p.written_at = m.w
+)
+SELECT host, CAST(sum(sum_bytes) AS BIGINT) AS sum_bytes, CAST(sum(n_requests) AS BIGINT) AS n,
+       CAST(sum(sum_bytes) // sum(n_requests) AS DOUBLE) AS avg_bytes
+FROM latest GROUP BY host
+"""

@@ -81,3 +81,67 @@ def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_word_count_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token occurrences per language of the documents; a null language is its own group."""
     return W.word_count(read_table(spark, tables_dir, "documents"), line_col="text", by=["lang"])
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+#
+# Independent statements of what the queries above return, for DuckDB over the
+# tables registered as views under their names.
+
+# Tokens: maximal runs of characters other than space, tab, LF, CR, form feed.
+TOKENS_SQL = r"regexp_extract_all({col}, '[^ \t\n\r\f]+')"
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest({TOKENS_SQL.format(col='line')}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+WORD_COUNT_BY_FILE_SQL = f"""
+SELECT source_file, word, count(*) AS n
+FROM (SELECT source_file, unnest({TOKENS_SQL.format(col='line')}) AS word FROM text_lines)
+GROUP BY source_file, word
+"""
+
+LINE_TOKENS_SQL = f"""
+SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word
+FROM (SELECT line_id, {TOKENS_SQL.format(col='line')} AS toks FROM text_lines)
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank
+FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100
+"""
+
+DISTINCT_WORD_COUNT_SQL = f"""
+SELECT (SELECT count(*) FROM text_lines) AS n_lines,
+       (SELECT CAST(sum(len({TOKENS_SQL.format(col='line')})) AS BIGINT) FROM text_lines) AS n_tokens,
+       (SELECT count(DISTINCT word) FROM (SELECT unnest({TOKENS_SQL.format(col='line')}) AS word FROM text_lines)) AS n_words
+"""
+
+LATEST_TOKEN_COUNTS_SQL = """
+SELECT p.token AS word, p.n FROM token_count_partials p
+JOIN (SELECT batch_id, max(written_at) AS w FROM token_count_partials GROUP BY batch_id) m
+  ON p.batch_id = m.batch_id AND p.written_at = m.w
+"""
+
+MERGED_TOKEN_COUNTS_SQL = f"""
+SELECT word, CAST(sum(n) AS BIGINT) AS n FROM ({LATEST_TOKEN_COUNTS_SQL}) GROUP BY word
+"""
+
+WORD_COUNTS_WITH_HISTORY_SQL = f"""
+SELECT word, CAST(sum(n) AS BIGINT) AS n
+FROM ({LATEST_TOKEN_COUNTS_SQL} UNION ALL {WORD_COUNT_SQL}) GROUP BY word
+"""
+
+DOCUMENTS_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS n
+FROM (SELECT unnest({TOKENS_SQL.format(col='text')}) AS word FROM documents WHERE text IS NOT NULL)
+GROUP BY word
+"""
+
+DOCUMENTS_WORD_COUNT_BY_LANG_SQL = f"""
+SELECT lang, word, count(*) AS n
+FROM (SELECT lang, unnest({TOKENS_SQL.format(col='text')}) AS word FROM documents WHERE text IS NOT NULL)
+GROUP BY lang, word
+"""
