@@ -39,8 +39,36 @@ def item_sequences(lines: DataFrame, id_col: str = "line_id", line_col: str = "l
     return lines.select(F.col(id_col), split_items(F.col(line_col)).alias("items"))
 
 
+# Neighbor events one task should produce at most, on average, before its
+# partial aggregation starts to spill.
+EVENTS_PER_TASK = 4_000_000
+
+
+def spread_by_event_count(seqs: DataFrame, items_col: str = "items") -> DataFrame:
+    """Spread sequence rows over enough tasks that each makes a bounded number of events.
+
+    A row of length L makes at most L(L-1)/2 neighbor events, so a few
+    megabytes of long lines can turn into hundreds of millions of events: far
+    more than the input's file splits can aggregate without spilling.  One
+    scalar pass bounds the total; when the input's partitions would each make
+    more than :data:`EVENTS_PER_TASK`, rows are dealt round-robin (a
+    deterministic redistribution, so retried tasks see the same rows) over
+    enough partitions.  A single row is never split: its events are bounded by
+    its own length.  Streaming inputs are returned unchanged.
+    """
+    if seqs.isStreaming:
+        return seqs
+    n = F.size(F.col(items_col)).cast("long")
+    bound = seqs.select(F.sum(F.when(n > 1, n * (n - 1) / 2).otherwise(0))).first()[0] or 0
+    current = seqs.rdd.getNumPartitions()
+    if bound <= EVENTS_PER_TASK * current:
+        return seqs
+    return seqs.repartition(int(-(-bound // EVENTS_PER_TASK)))
+
+
 def _occurrences(seqs: DataFrame, keep: Sequence[str], items_col: str) -> DataFrame:
     """One row per occurrence with its neighborhood array, occurrences without neighbors kept."""
+    seqs = spread_by_event_count(seqs, items_col)
     items = F.col(items_col)
     occ = seqs.select(*keep, items.alias("_items"), F.posexplode(items).alias("pos", "item"))
     tail = F.slice(F.col("_items"), F.col("pos") + 2, F.size(F.col("_items")))
