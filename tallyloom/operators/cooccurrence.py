@@ -131,6 +131,12 @@ def ordered_neighbor_events(
     return joined.select(F.col("f.item").alias("item"), F.col("e.item").alias("neighbor"))
 
 
+def neighbor_event_count(seqs: DataFrame, items_col: str = "items") -> int:
+    """Number of neighbor events of array sequences, summed over occurrences without expanding them."""
+    occ = _occurrences(seqs, [], items_col)
+    return occ.select(F.sum(F.size("neighbors"))).first()[0] or 0
+
+
 def occurrence_stripes(seqs: DataFrame, id_col: str = "line_id", items_col: str = "items") -> DataFrame:
     """``(id, pos, item, stripe)``: per occurrence with neighbors, a map of neighbor counts.
 

@@ -124,6 +124,24 @@ def documents_word_pair_frequencies(spark: SparkSession, tables_dir: str) -> Dat
     return C.relative_frequencies(C.pair_counts(C.events_from_lines(lines)))
 
 
+def heavy_pairs(seqs: DataFrame, share: float = 0.001) -> DataFrame:
+    """``(item, neighbor, n_est)``: pairs holding at least ``share`` of all neighbor events.
+
+    Counts are exact (``n_est`` equals the count): the event total is one
+    scalar aggregate over occurrences, without expanding the events, and the
+    pair counts are the usual partial-then-final aggregation.
+    """
+    total = C.neighbor_event_count(seqs)
+    counts = C.pair_counts(C.neighbor_events(seqs))
+    heavy = counts.where(F.col("n").cast("double") >= F.lit(share * total))
+    return heavy.select("item", "neighbor", F.col("n").cast("double").alias("n_est"))
+
+
+def approx_heavy_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item-neighbor pairs with at least 0.1% of all neighbor events of the basket lines."""
+    return heavy_pairs(basket_sequences(spark, tables_dir))
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 #
 # Independent statements of what the queries above return, for DuckDB over the

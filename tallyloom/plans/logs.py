@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.accesslog import LOG_FIELDS
 from tallyloom.operators import logs as L
+from tallyloom.operators import sketches as K
 from tallyloom.operators.partials import latest_writes
 from tallyloom.session import new_work_dir
 from tallyloom.sources.tables import read_table
@@ -186,6 +187,47 @@ def merge_host_size_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.merge_host_size_sums(partials, n_col="n_requests")
 
 
+def host_size_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored per-batch host partials plus the sizes of the current lines, merged per host.
+
+    The history is the latest write of every batch in ``host_size_partials``;
+    the current lines are read by their first and last fields.  Current sizes
+    are summed per host before they meet the history, so the union carries one
+    row per host and task rather than one per line.  The merged per-host table
+    is written as a new version of the stored table (``<work>/hosts``), and the
+    lines whose size cannot be read go to ``<work>/rejected``.
+    """
+    work = new_work_dir(spark, "host_size_history")
+    history = latest_writes(read_table(spark, tables_dir, "host_size_partials"))
+    classified = L.classify_sizes(_lines(spark, tables_dir))
+    L.rejected_size_lines(classified).write.parquet(f"{work}/rejected")
+    current = L.host_size_sums(L.host_size_records(classified))
+    both = history.select("host", "sum_bytes", F.col("n_requests").alias("n")).unionByName(
+        current.select("host", "sum_bytes", "n")
+    )
+    L.merge_host_size_sums(both).write.parquet(f"{work}/hosts")
+    return spark.read.parquet(f"{work}/hosts")
+
+
+# ------------------------------------------------------------ approximate
+
+
+# Counter budget of the frequent-endpoint sketch (error about 3.5 / 100000 of all lines).
+TOP_ENDPOINTS_TRACKED = 100_000
+
+
+def approx_distinct_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(n_hosts)``: estimated number of distinct hosts over parsing lines (HyperLogLog++)."""
+    hosts = _records(spark, tables_dir, "host", policy="drop")
+    return K.distinct_estimate(hosts, "host", "n_hosts", rsd=0.01)
+
+
+def approx_top_endpoints(spark: SparkSession, tables_dir: str, k: int = L.TOP_K) -> DataFrame:
+    """``(endpoint, n_est)``: about the ``k`` most requested endpoints, unparsed lines as ``""``."""
+    endpoints = _records(spark, tables_dir, "endpoint")
+    return K.frequent_values(endpoints, "endpoint", k, TOP_ENDPOINTS_TRACKED)
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 #
 # Independent statements of what the queries above return, for DuckDB over the
@@ -363,6 +405,21 @@ WITH s AS (
 )
 """
 
+HOST_SIZE_HISTORY_MERGE_SQL = SIZE_FIELDS_SQL + """,
+latest AS (
+  SELECT p.host, p.sum_bytes, p.n_requests AS n FROM host_size_partials p
+  JOIN (SELECT batch_id, max(written_at) AS w FROM host_size_partials GROUP BY batch_id) m
+    ON p.batch_id = m.batch_id AND p.written_at = m.w
+), u AS (
+  SELECT host, sum_bytes, n FROM latest
+  UNION ALL
+  SELECT host, bytes AS sum_bytes, 1 AS n FROM k WHERE kind = 'size'
+)
+SELECT host, CAST(sum(sum_bytes) AS BIGINT) AS sum_bytes, CAST(sum(n) AS BIGINT) AS n,
+       CAST(sum(sum_bytes) // sum(n) AS DOUBLE) AS avg_bytes
+FROM u GROUP BY host
+"""
+
 HOST_SIZE_RECORDS_SQL = SIZE_FIELDS_SQL + """
 SELECT line_id, host, bytes FROM k WHERE kind = 'size'
 """

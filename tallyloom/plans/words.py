@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators import sketches as K
 from tallyloom.operators import words as W
 from tallyloom.operators.partials import latest_writes
 from tallyloom.session import new_work_dir
@@ -46,6 +47,23 @@ def distinct_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.corpus_stats(_text(spark, tables_dir))
 
 
+# Counter budget of the frequent-token sketch: estimated counts stay within
+# about 3.5 / 100000 of all token occurrences.
+TOP_WORDS_TRACKED = 100_000
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(n_words)``: estimated number of distinct tokens, from a HyperLogLog++ sketch."""
+    words = W.tokenize_words(_text(spark, tables_dir))
+    return K.distinct_estimate(words, "word", "n_words", rsd=0.005)
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """``(word, n_est)``: about the ``k`` most frequent tokens, from one frequent-items sketch."""
+    words = W.tokenize_words(_text(spark, tables_dir))
+    return K.frequent_values(words, "word", k, TOP_WORDS_TRACKED)
+
+
 def stored_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, n)`` rows of the latest write of every batch in ``token_count_partials``."""
     partials = latest_writes(read_table(spark, tables_dir, "token_count_partials"))

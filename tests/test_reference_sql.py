@@ -38,6 +38,7 @@ CASES = [
     (jobs.run_combined_host_mean_size_job, logs.HOST_MEAN_SIZE_SQL),
     (logs.host_mean_size_by_file, logs.HOST_MEAN_SIZE_BY_FILE_SQL),
     (logs.merge_host_size_partials, logs.MERGED_HOST_SIZE_PARTIALS_SQL),
+    (logs.host_size_history_merge, logs.HOST_SIZE_HISTORY_MERGE_SQL),
     (words.word_count, words.WORD_COUNT_SQL),
     (jobs.run_word_count_job, words.WORD_COUNT_SQL),
     (jobs.run_combined_word_count_job, words.WORD_COUNT_SQL),
