@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import cooccurrence as C
+from tallyloom.operators import graphs as G
 from tallyloom.operators.words import word_count
 from tallyloom.sources.tables import read_table
 
@@ -142,6 +143,28 @@ def approx_heavy_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_pairs(basket_sequences(spark, tables_dir))
 
 
+def item_chain_stationary_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(item, rank)``: long-run share of each item under the damped following-item chain.
+
+    The chain moves from an item to one of its neighbors with the pair's
+    relative frequency; with probability 0.15 (and from items without
+    neighbors) it jumps to a uniformly chosen item.  Ranks sum to 1.
+    """
+    ranks = G.damped_chain_ranks(basket_relative_frequencies(spark, tables_dir))
+    return ranks.select(F.col("node").alias("item"), "rank")
+
+
+def item_cooccurrence_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(item, component, component_size)``: items grouped by following relations.
+
+    Items are joined when one follows the other anywhere; each group is named
+    by its smallest member in UTF-8 byte order.
+    """
+    edges = G.undirected_edges(basket_pair_counts(spark, tables_dir))
+    comps = G.connected_components(edges)
+    return comps.select(F.col("node").alias("item"), "component", "component_size")
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 #
 # Independent statements of what the queries above return, for DuckDB over the
