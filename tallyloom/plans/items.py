@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import cooccurrence as C
 from tallyloom.operators import graphs as G
+from tallyloom.operators import prediction as M
 from tallyloom.operators.words import word_count
 from tallyloom.sources.tables import read_table
 
@@ -165,6 +166,23 @@ def item_cooccurrence_components(spark: SparkSession, tables_dir: str) -> DataFr
     return comps.select(F.col("node").alias("item"), "component", "component_size")
 
 
+def next_item_model(spark: SparkSession, tables_dir: str, held_out_share: float = 0.2) -> DataFrame:
+    """How well relative frequencies from most basket lines rank the following items of the rest.
+
+    Lines are split by a hash of ``line_id``: ``held_out_share`` of them are
+    held out, the others train the pair counts.  For every held-out neighbor
+    event the trained ranking of the item's neighbors is consulted.  One row:
+    the held-out share, held-out events, hit rates at 1, 3 and 10, mean
+    reciprocal rank and the share of held-out events whose item was seen.
+    """
+    lines = read_table(spark, tables_dir, BASKETS)
+    test_flag = M.held_out("line_id", held_out_share)
+    train = C.pair_counts(C.neighbor_events(C.item_sequences(lines.where(~test_flag))))
+    test = C.pair_counts(C.neighbor_events(C.item_sequences(lines.where(test_flag))))
+    scores = M.ranking_scores(M.neighbor_ranking(train), test)
+    return scores.select(F.lit(held_out_share).alias("held_out_share"), "*")
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 #
 # Independent statements of what the queries above return, for DuckDB over the
