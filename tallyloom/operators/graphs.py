@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.session import checkpoint_root
 
+
 def _cut(df: DataFrame) -> DataFrame:
     """Write one round's state to the checkpoint folder and continue from the written copy.
 

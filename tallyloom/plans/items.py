@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import cooccurrence as C
+from tallyloom.operators import embeddings as V
 from tallyloom.operators import graphs as G
 from tallyloom.operators import prediction as M
 from tallyloom.operators.words import word_count
@@ -183,6 +184,15 @@ def next_item_model(spark: SparkSession, tables_dir: str, held_out_share: float
     return scores.select(F.lit(held_out_share).alias("held_out_share"), "*")
 
 
+def item_embeddings(spark: SparkSession, tables_dir: str, dim: int = 16) -> DataFrame:
+    """``(item, follower_vector, leader_vector)`` learned from the basket pair counts.
+
+    Items that follow similar items get close follower vectors; items
+    followed by similar items get close leader vectors.
+    """
+    return V.item_vectors(basket_pair_counts(spark, tables_dir), dim=dim)
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 #
 # Independent statements of what the queries above return, for DuckDB over the
