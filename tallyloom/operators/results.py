@@ -74,7 +74,7 @@ def stripe_text(stripe: Column, total: Column, style: str = "spaced") -> Column:
     """
     if style not in ("spaced", "compact"):
         raise ValueError(f"unknown stripe style {style!r}")
-    entries = F.array_sort(F.map_entries(stripe))
+    entries = F.sort_array(F.map_entries(stripe))
     suffix = " " if style == "spaced" else ""
     rendered = F.transform(
         entries,
