@@ -31,9 +31,13 @@ def _cut(df: DataFrame) -> DataFrame:
     Every round reads the previous round more than once, so a round that is
     only cached could be recomputed many times over after an eviction; an
     eager checkpoint computes it exactly once and bounds the lineage to a
-    single round.
+    single round.  The round is cached while it is written, so the write
+    reads the computed rows instead of computing the round a second time.
     """
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
 
 
 def undirected_edges(pairs: DataFrame, a: str = "item", b: str = "neighbor") -> DataFrame:
