@@ -44,10 +44,13 @@ def parse_access_log(
 ) -> DataFrame:
     """``keep`` columns, the requested log ``fields`` and ``is_parsed``.
 
-    Fields of an unparsed line are null.  The pattern runs once per line.
+    Fields of an unparsed line are null.  The pattern runs once per line: the
+    rewritten line comes out of a one-element generator, which filters on the
+    parsed fields (``is_parsed``, a time, a status) cannot be pushed below, so
+    the optimizer never copies the pattern into those filters.
     """
     line = F.col(line_col)
-    staged = df.select(*keep, line.alias("_line"), rewrite(line).alias("_rw"))
+    staged = df.select(*keep, F.inline(F.array(F.struct(line.alias("_line"), rewrite(line).alias("_rw")))))
     exprs = fields_from_rewritten(F.col("_rw"), F.col("_line"))
     return staged.select(*keep, *[exprs[f].alias(f) for f in fields], exprs["is_parsed"].alias("is_parsed"))
 
