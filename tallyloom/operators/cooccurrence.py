@@ -228,15 +228,42 @@ def top_neighbors(rel: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("item", "rank", "neighbor", "n", "total", "freq")
 
 
-def two_step_frequencies(rel: DataFrame) -> DataFrame:
+def two_step_frequencies(rel: DataFrame, products_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """``(item, target, prob2)``: sum over y of P(x, y) * P(y, z), for every reachable z.
 
-    One equi-join on the intermediate item; adaptive execution splits a hot
-    intermediate.  Pairs whose product is zero cannot occur since every P is positive.
+    The join on the intermediate item y makes in(y) * out(y) products, which
+    can be far more rows than either side: a hot y alone can make more than a
+    task can aggregate.  One scalar pass over the degree tables bounds the
+    products.  When the input partitions would each make more than
+    ``products_per_task``, the join is spread: an intermediate y with more
+    products than that gets ``s`` salts, its inbound rows are split among the
+    salts by a hash of x and its outbound rows are copied to every salt, and
+    the join runs on (y, salt), so no task makes more than about
+    ``products_per_task`` products of one y.  The sums are unchanged, since
+    every (x, y, z) product is still made exactly once.  Pairs whose product is zero cannot occur since every P is positive.
     """
     first = rel.select(F.col("item").alias("x"), F.col("neighbor").alias("y"), F.col("freq").alias("p1"))
     second = rel.select(F.col("item").alias("y"), F.col("neighbor").alias("z"), F.col("freq").alias("p2"))
-    steps = first.join(second, "y")
+    inbound = first.groupBy("y").agg(F.count(F.lit(1)).alias("i"))
+    outbound = second.groupBy("y").agg(F.count(F.lit(1)).alias("o"))
+    degrees = inbound.join(outbound, "y")
+    bound = degrees.select(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
+    if bound > products_per_task * first.rdd.getNumPartitions():
+        salts = degrees.select(
+            "y", F.least(F.col("i"), F.ceil(F.col("i") * F.col("o") / F.lit(products_per_task))).cast("int").alias("s")
+        ).where(F.col("s") > 1)
+        one = F.coalesce(F.col("s"), F.lit(1))
+        first = (
+            first.join(salts, "y", "left")
+            .select("x", "y", "p1", F.pmod(F.xxhash64(F.col("x")), one).cast("int").alias("salt"))
+        )
+        second = (
+            second.join(salts, "y", "left")
+            .select("y", "z", "p2", F.explode(F.sequence(F.lit(0), one - 1)).alias("salt"))
+        )
+        steps = first.join(second, ["y", "salt"])
+    else:
+        steps = first.join(second, "y")
     return steps.groupBy(F.col("x").alias("item"), F.col("z").alias("target")).agg(
         F.sum(F.col("p1") * F.col("p2")).alias("prob2")
     )

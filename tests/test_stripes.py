@@ -1,4 +1,4 @@
-"""Per-occurrence stripes and per-item distributions agree with a direct Python computation."""
+"""Stripes, per-item distributions and two-step frequencies agree with direct Python computations."""
 
 from __future__ import annotations
 
@@ -60,3 +60,19 @@ def test_stripes_and_distributions_on_tables(spark, tables):
         merged.setdefault(x, Counter()).update(stripe)
     dists = {r.item: (dict(r.stripe), r.total) for r in items.item_distributions(spark, tables).collect()}
     assert dists == {x: (dict(c), sum(c.values())) for x, c in merged.items()}
+
+
+def test_two_step_salted_equals_plain(spark):
+    # A hot intermediate "h" with many predecessors and successors, plus a plain chain.
+    rows = [(f"x{i}", "h", 0.5) for i in range(30)] + [("h", f"z{j}", 1.0 / 20) for j in range(20)]
+    rows += [("a", "b", 1.0), ("b", "c", 1.0)] + [(f"x{i}", f"x{i + 1}", 0.5) for i in range(29)]
+    rel = spark.createDataFrame(rows, "item string, neighbor string, freq double")
+    want = {}
+    for x, y, p1 in rows:
+        for y2, z, p2 in rows:
+            if y2 == y:
+                want[(x, z)] = want.get((x, z), 0.0) + p1 * p2
+    for per_task in (1_000_000, 10):
+        got = {(r.item, r.target): r.prob2 for r in C.two_step_frequencies(rel, per_task).collect()}
+        assert got.keys() == want.keys()
+        assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
