@@ -20,11 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.llm.tables import ascii_lower, file_backed, place, small_side, written
+from tallyloom.llm.tables import ascii_lower, file_backed, place, settings, small_side, written
 from tallyloom.session import new_work_dir
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition has a store of its own; without this each reserves several MB of disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _keyed_state(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
@@ -36,9 +39,7 @@ def _keyed_state(spark: SparkSession, source: str, schema: StructType) -> DataFr
         .groupBy("digest")
         .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", "at")).alias("stays"))
     )
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
+    with settings(spark, _STATE_ON_DISK):
         groups.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint).trigger(
             availableNow=True
         ).start().awaitTermination()
@@ -46,11 +47,6 @@ def _keyed_state(spark: SparkSession, source: str, schema: StructType) -> DataFr
         return written(
             state.select("key.digest", F.col("value.count").alias("n"), F.col("value.max").alias("stays")), "digests"
         )
-    finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
 
 
 def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = lambda sha256: sha256) -> DataFrame:

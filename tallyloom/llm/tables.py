@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.session import new_work_dir
@@ -43,6 +45,19 @@ def file_backed(df: DataFrame) -> DataFrame:
         return written(df, "placed")
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside the ``with`` block only."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    try:
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unmarked for a shuffled join.
 
