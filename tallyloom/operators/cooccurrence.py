@@ -39,36 +39,8 @@ def item_sequences(lines: DataFrame, id_col: str = "line_id", line_col: str = "l
     return lines.select(F.col(id_col), split_items(F.col(line_col)).alias("items"))
 
 
-# Neighbor events one task should produce at most, on average, before its
-# partial aggregation starts to spill.
-EVENTS_PER_TASK = 4_000_000
-
-
-def spread_by_event_count(seqs: DataFrame, items_col: str = "items") -> DataFrame:
-    """Spread sequence rows over enough tasks that each makes a bounded number of events.
-
-    A row of length L makes at most L(L-1)/2 neighbor events, so a few
-    megabytes of long lines can turn into hundreds of millions of events: far
-    more than the input's file splits can aggregate without spilling.  One
-    scalar pass bounds the total; when the input's partitions would each make
-    more than :data:`EVENTS_PER_TASK`, rows are dealt round-robin (a
-    deterministic redistribution, so retried tasks see the same rows) over
-    enough partitions.  A single row is never split: its events are bounded by
-    its own length.  Streaming inputs are returned unchanged.
-    """
-    if seqs.isStreaming:
-        return seqs
-    n = F.size(F.col(items_col)).cast("long")
-    bound = seqs.select(F.sum(F.when(n > 1, n * (n - 1) / 2).otherwise(0))).first()[0] or 0
-    current = seqs.rdd.getNumPartitions()
-    if bound <= EVENTS_PER_TASK * current:
-        return seqs
-    return seqs.repartition(int(-(-bound // EVENTS_PER_TASK)))
-
-
 def _occurrences(seqs: DataFrame, keep: Sequence[str], items_col: str) -> DataFrame:
     """One row per occurrence with its neighborhood array, occurrences without neighbors kept."""
-    seqs = spread_by_event_count(seqs, items_col)
     items = F.col(items_col)
     occ = seqs.select(*keep, items.alias("_items"), F.posexplode(items).alias("pos", "item"))
     tail = F.slice(F.col("_items"), F.col("pos") + 2, F.size(F.col("_items")))
@@ -188,8 +160,10 @@ def merge_stripes(stripes: DataFrame) -> DataFrame:
 
 def relative_frequencies(counts: DataFrame) -> DataFrame:
     """``(item, neighbor, n, total, freq)`` from pair counts; ``freq`` sums to 1 per item."""
-    total = F.sum("n").over(Window.partitionBy("item")).cast("bigint")
-    out = counts.select("item", "neighbor", "n", total.alias("total"))
+    # Totals are summed per task before they are shuffled, so an item with very
+    # many neighbors never has to fit in one task, as it would in a window.
+    totals = counts.groupBy("item").agg(F.sum("n").cast("bigint").alias("total"))
+    out = counts.join(totals, "item").select("item", "neighbor", "n", "total")
     return out.withColumn("freq", F.col("n").cast("double") / F.col("total").cast("double"))
 
 
@@ -228,42 +202,31 @@ def top_neighbors(rel: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("item", "rank", "neighbor", "n", "total", "freq")
 
 
-def two_step_frequencies(rel: DataFrame, products_per_task: int = EVENTS_PER_TASK) -> DataFrame:
+def two_step_frequencies(rel: DataFrame, rows_per_side: int = 2000) -> DataFrame:
     """``(item, target, prob2)``: sum over y of P(x, y) * P(y, z), for every reachable z.
 
-    The join on the intermediate item y makes in(y) * out(y) products, which
-    can be far more rows than either side: a hot y alone can make more than a
-    task can aggregate.  One scalar pass over the degree tables bounds the
-    products.  When the input partitions would each make more than
-    ``products_per_task``, the join is spread: an intermediate y with more
-    products than that gets ``s`` salts, its inbound rows are split among the
-    salts by a hash of x and its outbound rows are copied to every salt, and
-    the join runs on (y, salt), so no task makes more than about
-    ``products_per_task`` products of one y.  The sums are unchanged, since
-    every (x, y, z) product is still made exactly once.  Pairs whose product is zero cannot occur since every P is positive.
+    The join on the intermediate item y makes in(y) * out(y) products.  An item
+    with more than ``rows_per_side`` rows on a side is split into a grid: its
+    inbound rows by a hash of x, its outbound rows by a hash of z, each copied
+    to the cells of its row or column.  So no task makes more than about
+    ``rows_per_side`` squared products of one item, and the copies stay a small
+    fraction of the products.
     """
     first = rel.select(F.col("item").alias("x"), F.col("neighbor").alias("y"), F.col("freq").alias("p1"))
     second = rel.select(F.col("item").alias("y"), F.col("neighbor").alias("z"), F.col("freq").alias("p2"))
-    inbound = first.groupBy("y").agg(F.count(F.lit(1)).alias("i"))
-    outbound = second.groupBy("y").agg(F.count(F.lit(1)).alias("o"))
-    degrees = inbound.join(outbound, "y")
-    bound = degrees.select(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
-    if bound > products_per_task * first.rdd.getNumPartitions():
-        salts = degrees.select(
-            "y", F.least(F.col("i"), F.ceil(F.col("i") * F.col("o") / F.lit(products_per_task))).cast("int").alias("s")
-        ).where(F.col("s") > 1)
-        one = F.coalesce(F.col("s"), F.lit(1))
-        first = (
-            first.join(salts, "y", "left")
-            .select("x", "y", "p1", F.pmod(F.xxhash64(F.col("x")), one).cast("int").alias("salt"))
-        )
-        second = (
-            second.join(salts, "y", "left")
-            .select("y", "z", "p2", F.explode(F.sequence(F.lit(0), one - 1)).alias("salt"))
-        )
-        steps = first.join(second, ["y", "salt"])
-    else:
-        steps = first.join(second, "y")
+    parts = [
+        side.groupBy("y").agg(F.ceil(F.count(F.lit(1)) / rows_per_side).cast("int").alias(name))
+        for side, name in ((first, "ins"), (second, "outs"))
+    ]
+    hot = parts[0].join(parts[1], "y").where((F.col("ins") > 1) | (F.col("outs") > 1))
+    ins, outs = F.coalesce("ins", F.lit(1)), F.coalesce("outs", F.lit(1))
+    first = first.join(hot, "y", "left").select(
+        "x", "y", "p1", F.pmod(F.xxhash64("x"), ins).cast("int").alias("a"), F.explode(F.sequence(F.lit(0), outs - 1)).alias("b")
+    )
+    second = second.join(hot, "y", "left").select(
+        "y", "z", "p2", F.pmod(F.xxhash64("z"), outs).cast("int").alias("b"), F.explode(F.sequence(F.lit(0), ins - 1)).alias("a")
+    )
+    steps = first.join(second, ["y", "a", "b"])
     return steps.groupBy(F.col("x").alias("item"), F.col("z").alias("target")).agg(
         F.sum(F.col("p1") * F.col("p2")).alias("prob2")
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.accesslog import (
@@ -163,25 +163,24 @@ def report_from_counts(
     highest counts; ties break by key bytes.
     """
 
-    def section(name: str, part: str, cap: int, threshold: int | None = None) -> DataFrame:
-        rows = counts.where(F.col("part") == part)
-        if threshold is not None:
-            rows = rows.where(F.col("n") > threshold)
-        best = limit_groups(rows, "key", "n", cap)
-        return best.select(F.lit(name).alias("section"), "key", F.col("n").alias("value"))
-
-    mean = counts.where((F.col("part") == "all") & (F.col("n") > 0)).select(
-        F.lit("mean_size").alias("section"),
-        F.lit("").alias("key"),
-        truncated_div("sum_bytes", "n").alias("value"),
-    )
-    return (
-        section("status", "status", limit)
-        .unionByName(section("frequent_host", "host", limit, more_than))
-        .unionByName(section("frequent_endpoint", "endpoint", limit, more_than))
-        .unionByName(section("top_endpoint", "endpoint", k))
-        .unionByName(mean)
+    # One ranking serves every section, so the counts are made once.  The
+    # filter on it lets Spark keep only the best of each task before the shuffle.
+    best = Window.partitionBy("part").orderBy(F.col("n").desc(), F.col("key"))
+    ranked = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= max(limit, k))
+    part, n, rank = F.col("part"), F.col("n"), F.col("rank")
+
+    def entry(section: str, belongs: Column, value: Column = n) -> Column:
+        return F.when(belongs, F.struct(F.lit(section).alias("section"), F.col("key").alias("key"), value.alias("value")))
+
+    frequent = (n > more_than) & (rank <= limit)
+    entries = F.array(
+        entry("status", (part == "status") & (rank <= limit)),
+        entry("frequent_host", (part == "host") & frequent),
+        entry("frequent_endpoint", (part == "endpoint") & frequent),
+        entry("top_endpoint", (part == "endpoint") & (rank <= k)),
+        entry("mean_size", (part == "all") & (n > 0), truncated_div("sum_bytes", "n")),
     )
+    return ranked.select(F.inline(F.array_compact(entries)))
 
 
 def log_report(logs: DataFrame, **caps: int) -> DataFrame:

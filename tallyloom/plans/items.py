@@ -121,9 +121,15 @@ def conversation_role_transitions(spark: SparkSession, tables_dir: str) -> DataF
     return C.relative_frequencies(C.pair_counts(events))
 
 
-def documents_word_pair_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relative frequencies of following words within the lines of the documents' texts."""
+def documents_word_pair_frequencies(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
+    """Relative frequencies of following words within the lines of the documents' texts.
+
+    A line of n words makes up to n * n / 2 pairs, so a file split of long lines
+    makes far more than one task can count in memory.  The lines are therefore
+    dealt to ``tasks`` tasks, by default four for each core of the cluster.
+    """
     lines = C.lines_of_texts(read_table(spark, tables_dir, "documents"))
+    lines = lines.repartition(tasks or 4 * spark.sparkContext.defaultParallelism)
     return C.relative_frequencies(C.pair_counts(C.events_from_lines(lines)))
 
 

@@ -1,9 +1,11 @@
 """Batch jobs with file entry points: read an input path, write results to a folder.
 
-Every job writes its typed result as a Parquet table (``<out>/table``) and the
-human-readable ``key<TAB>value`` text lines in key order (``<out>/text``), and
-returns the typed table as read back, so the result is computed once.  Jobs
-that set lines aside write them to ``<out>/rejected`` and report how many.
+Every run of a job writes to a new folder below the target, so a rerun replaces
+the result without deleting anything; :func:`newest_run` finds the folder of
+the last run.  There the typed result is a Parquet table (``table``) and the
+human-readable ``key<TAB>value`` lines are text in key order (``text``).  Jobs
+return the typed table as read back, so the result is computed once.  Jobs that
+set lines aside write them to ``rejected`` and report how many.
 
 Input is a Parquet table of raw lines by default (``line`` column, plus the
 table's ids); ``input_format="text"`` reads plain text files instead, with the
@@ -19,6 +21,7 @@ from __future__ import annotations
 import argparse
 import sys
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +30,9 @@ from tallyloom.operators import cooccurrence as C
 from tallyloom.operators import logs as L
 from tallyloom.operators import results as R
 from tallyloom.operators import words as W
-from tallyloom.session import new_work_dir
+from tallyloom.session import list_folder, new_work_dir, path_exists
 from tallyloom.sources.tables import SCHEMAS, table_path
-from tallyloom.sources.textfiles import write_key_values
+from tallyloom.sources.textfiles import read_lines, write_key_values
 
 
 @dataclass
@@ -47,15 +50,22 @@ def read_input(spark: SparkSession, path: str, input_format: str = "parquet", sc
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
     if input_format == "text":
-        df = spark.read.text(path)
-        return df.select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_path").alias("log_file"),
-        )
+        file = F.col("_metadata.file_path")
+        return read_lines(spark, path).select("line", file.alias("source_file"), file.alias("log_file"))
     raise ValueError(f"unknown input format {input_format!r}")
 
 
+def new_run(out: str) -> str:
+    """The folder of a new run below the target ``out``; names sort by time."""
+    return f"{out.rstrip('/')}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
+def newest_run(spark: SparkSession, out: str) -> str | None:
+    """The folder of the last run below ``out`` that wrote its text, the last thing that a run writes."""
+    done = [r for r in list_folder(spark, out) if path_exists(spark, f"{r}/text/_SUCCESS")]
+    return max(done, default=None)
+
+
 def _save(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
     result.write.parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
@@ -63,6 +73,7 @@ def _save(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, input_path: str, out: str, input_format: str = "parquet") -> JobOutput:
     """Count every token of the input lines; write ``word<TAB>n`` lines sorted by word bytes."""
+    out = new_run(out)
     lines = read_input(spark, input_path, input_format, SCHEMAS["text_lines"] if input_format == "parquet" else None)
     table = _save(spark, W.word_count(lines), out)
     write_key_values(table, f"{out}/text", "word", "n")
@@ -77,6 +88,7 @@ def combined_word_count_job(
     The partial table (``<out>/partials``) is the input of the merge; merging
     reads it back, so the totals equal a direct count however files are split.
     """
+    out = new_run(out)
     lines = read_input(spark, input_path, input_format, SCHEMAS["text_lines"] if input_format == "parquet" else None)
     W.word_count(lines, by=["source_file"]).write.parquet(f"{out}/partials")
     partials = spark.read.parquet(f"{out}/partials")
@@ -106,6 +118,7 @@ def host_mean_size_job(
     Lines ending in ``-`` are skipped; lines whose size cannot be read are
     written to ``<out>/rejected`` and counted instead of stopping the job.
     """
+    out = new_run(out)
     classified = _classified_sizes(spark, input_path, input_format)
     rejected = _set_aside(spark, classified, out)
     table = _save(spark, L.host_size_sums(L.host_size_records(classified, keep=())), out)
@@ -117,6 +130,7 @@ def combined_host_mean_size_job(
     spark: SparkSession, input_path: str, out: str, input_format: str = "parquet"
 ) -> JobOutput:
     """Per-host mean size from per-file partial sums and counts, merged and divided once."""
+    out = new_run(out)
     classified = _classified_sizes(spark, input_path, input_format)
     rejected = _set_aside(spark, classified, out)
     records = L.host_size_records(classified, keep=("log_file",))
@@ -143,6 +157,7 @@ def pair_frequency_job(
 
     Written lines are ``key<TAB>value`` ordered by item, its total row, then neighbor.
     """
+    out = new_run(out)
     seqs = _basket_sequences(spark, input_path, input_format)
     rel = C.relative_frequencies(C.pair_counts(C.neighbor_events(seqs)))
     table = _save(spark, R.pair_listing(rel), out)
@@ -154,6 +169,7 @@ def stripe_frequency_job(
     spark: SparkSession, input_path: str, out: str, input_format: str = "parquet"
 ) -> JobOutput:
     """Per item one spaced stripe of ``(neighbor n/total)`` entries, built by adding occurrence stripes."""
+    out = new_run(out)
     seqs = _basket_sequences(spark, input_path, input_format)
     counts = C.merge_stripes(C.occurrence_stripes(seqs))
     table = _save(spark, R.stripe_listing(C.distributions(counts), "spaced"), out)
@@ -165,6 +181,7 @@ def hybrid_frequency_job(
     spark: SparkSession, input_path: str, out: str, input_format: str = "parquet"
 ) -> JobOutput:
     """Per item one compact stripe, folded from pair counts."""
+    out = new_run(out)
     seqs = _basket_sequences(spark, input_path, input_format)
     counts = C.pair_counts(C.neighbor_events(seqs))
     table = _save(spark, R.stripe_listing(C.distributions(counts), "compact"), out)
@@ -243,7 +260,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tallyloom.plans.jobs", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted([*_JOBS, "log_analytics"]))
     parser.add_argument("input", help="input table or text files")
-    parser.add_argument("output", nargs="?", help="new output folder; must not exist (not used by log_analytics)")
+    parser.add_argument("output", nargs="?", help="target folder; each run adds a folder of its own (not used by log_analytics)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"])
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tallyloom-{args.job}").getOrCreate()

@@ -45,3 +45,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory on the file system that holds it."""
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The paths directly below the folder ``path``; none if it does not exist."""
+    p, fs = _hadoop_path(spark, path)
+    return [str(f.getPath()) for f in fs.listStatus(p)] if fs.exists(p) else []
