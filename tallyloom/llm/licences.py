@@ -7,8 +7,8 @@ them, against paragraphs of the corpus as the unknown class.  How sure it must
 be is calibrated on corpus paragraphs that it did not learn from.  A prediction
 counts only if the paragraph also holds most of one of the family's notices.
 
-Words and pairs that are in no notice have no weight, so a document without any
-known pair is passed over after one look at its hashed words.
+A document that holds too little of every notice to confirm a prediction is
+passed over after one look at its hashed words.
 """
 
 from __future__ import annotations
@@ -73,14 +73,26 @@ class LicenceModel:
         pairs = _grams(text)[1]
         return max(float(np.isin(t, pairs).mean()) for t in self.templates[family])
 
-    def find(self, text: str) -> Iterator[tuple[int, str, str, float, float]]:
-        """``(line, paragraph, family, probability, overlap)`` of each confirmed notice; lines count from 1."""
+    @cached_property
+    def shares(self) -> np.ndarray:
+        """Per notice, the share of it that each of ``pairs`` makes up."""
+        notices = [t for own in self.templates for t in own]
+        return np.array([np.bincount(np.searchsorted(self.pairs, t), minlength=len(self.pairs)) / len(t) for t in notices])
+
+    def may_hold(self, text: str) -> bool:
+        """Whether ``text`` holds enough of any notice for a prediction to be confirmed."""
         pairs = _grams(text)[1]
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        if not (self.pairs[at] == pairs).any():
+        present = np.zeros(len(self.pairs))
+        present[at[self.pairs[at] == pairs]] = 1
+        return bool((self.shares @ present).max() >= MIN_OVERLAP - 1e-9)
+
+    def find(self, text: str) -> Iterator[tuple[int, str, str, float, float]]:
+        """``(line, paragraph, family, probability, overlap)`` of each confirmed notice; lines count from 1."""
+        if not self.may_hold(text):
             return
         for number, line in enumerate(text.split("\n"), 1):
-            if not np.isin(_grams(line)[1], self.pairs).any():
+            if not self.may_hold(line):
                 continue
             p = self.probabilities(line)
             best = int(p.argmax())
