@@ -21,16 +21,16 @@ from __future__ import annotations
 import argparse
 import sys
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import session
 from tallyloom.operators import cooccurrence as C
 from tallyloom.operators import logs as L
 from tallyloom.operators import results as R
 from tallyloom.operators import words as W
-from tallyloom.session import list_folder, new_work_dir, path_exists
+from tallyloom.session import new_run, new_work_dir
 from tallyloom.sources.tables import SCHEMAS, table_path
 from tallyloom.sources.textfiles import read_lines, write_key_values
 
@@ -55,15 +55,9 @@ def read_input(spark: SparkSession, path: str, input_format: str = "parquet", sc
     raise ValueError(f"unknown input format {input_format!r}")
 
 
-def new_run(out: str) -> str:
-    """The folder of a new run below the target ``out``; names sort by time."""
-    return f"{out.rstrip('/')}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
-
-
 def newest_run(spark: SparkSession, out: str) -> str | None:
-    """The folder of the last run below ``out`` that wrote its text, the last thing that a run writes."""
-    done = [r for r in list_folder(spark, out) if path_exists(spark, f"{r}/text/_SUCCESS")]
-    return max(done, default=None)
+    """The folder of the last run below ``out`` that wrote its text."""
+    return session.newest_run(spark, out, "text")
 
 
 def _save(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyloom.functions.accesslog import LOG_FIELDS
 from tallyloom.operators import logs as L
 from tallyloom.operators import sketches as K
 from tallyloom.operators.partials import latest_writes
-from tallyloom.session import new_work_dir
+from tallyloom.session import new_run, new_work_dir
 from tallyloom.sources.tables import read_table
 
 LINES = "access_log_lines"
@@ -168,16 +168,27 @@ def deduplicated_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- host sizes
 
 
+def _set_aside(classified: DataFrame, folder: str, keep: tuple[str, ...] = ("line_id",)) -> None:
+    """Write the lines whose size can't be read to ``<folder>/rejected``, and their number to ``<folder>/n_rejected``."""
+    L.rejected_size_lines(classified, keep=keep).write.parquet(f"{folder}/rejected")
+    rejected = classified.sparkSession.read.parquet(f"{folder}/rejected")
+    rejected.agg(F.count(F.lit(1)).alias("n")).write.parquet(f"{folder}/n_rejected")
+
+
 def host_size_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host and numeric size per kept line; rejected lines written aside with id and text."""
     classified = L.classify_sizes(_lines(spark, tables_dir))
-    L.rejected_size_lines(classified).write.parquet(new_work_dir(spark, "host_size_rejects"))
+    _set_aside(classified, new_work_dir(spark, "host_size_records"))
     return L.host_size_records(classified)
 
 
-def host_mean_size_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (log_file, host) partial sums, counts and truncated means of numeric sizes."""
+def host_mean_size_by_file(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per (log_file, host) partial sums, counts and truncated means of numeric sizes.
+
+    Rejected lines and their number are written below ``out``, by default a new work folder.
+    """
     classified = L.classify_sizes(_lines(spark, tables_dir), keep=("line_id", "log_file"))
+    _set_aside(classified, new_run(out or new_work_dir(spark, "host_mean_size_by_file")), keep=("line_id", "log_file"))
     return L.host_size_sums(L.host_size_records(classified, keep=("log_file",)), by=("log_file",))
 
 
@@ -187,26 +198,29 @@ def merge_host_size_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.merge_host_size_sums(partials, n_col="n_requests")
 
 
-def host_size_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def host_size_history_merge(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Stored per-batch host partials plus the sizes of the current lines, merged per host.
 
     The history is the latest write of every batch in ``host_size_partials``;
     the current lines are read by their first and last fields.  Current sizes
     are summed per host before they meet the history, so the union carries one
-    row per host and task rather than one per line.  The merged per-host table
-    is written as a new version of the stored table (``<work>/hosts``), and the
-    lines whose size cannot be read go to ``<work>/rejected``.
+    row per host and task rather than one per line.
+
+    Each run writes a folder below ``out`` (by default a new work folder) with
+    the merged per-host ``table``, the lines whose size can't be read and their
+    number; :func:`tallyloom.session.newest_run` finds the last run.  The
+    history is never changed, so a rerun on the same input counts it once.
     """
-    work = new_work_dir(spark, "host_size_history")
+    run = new_run(out or new_work_dir(spark, "host_size_history"))
     history = latest_writes(read_table(spark, tables_dir, "host_size_partials"))
     classified = L.classify_sizes(_lines(spark, tables_dir))
-    L.rejected_size_lines(classified).write.parquet(f"{work}/rejected")
+    _set_aside(classified, run)
     current = L.host_size_sums(L.host_size_records(classified))
     both = history.select("host", "sum_bytes", F.col("n_requests").alias("n")).unionByName(
         current.select("host", "sum_bytes", "n")
     )
-    L.merge_host_size_sums(both).write.parquet(f"{work}/hosts")
-    return spark.read.parquet(f"{work}/hosts")
+    L.merge_host_size_sums(both).write.parquet(f"{run}/table")
+    return spark.read.parquet(f"{run}/table")
 
 
 # ------------------------------------------------------------ approximate

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import sketches as K
 from tallyloom.operators import words as W
 from tallyloom.operators.partials import latest_writes
-from tallyloom.session import new_work_dir
+from tallyloom.session import new_run, new_work_dir
 from tallyloom.sources.tables import read_table
 
 TEXT = "text_lines"
@@ -80,15 +80,17 @@ def counts_with_history(history: DataFrame, current: DataFrame) -> DataFrame:
     return W.merge_word_counts(history.select("word", "n").unionByName(current.select("word", "n")))
 
 
-def word_counts_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_counts_with_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running totals: stored per-batch counts plus the counts of the current text lines.
 
-    The new totals are written as a fresh table and returned as written.
+    The totals are written as the ``table`` of a new run below ``out`` (by
+    default a new work folder) and returned as written;
+    :func:`tallyloom.session.newest_run` finds the last run.
     """
     totals = counts_with_history(stored_token_counts(spark, tables_dir), word_count(spark, tables_dir))
-    out = new_work_dir(spark, "word_totals")
-    totals.write.parquet(out)
-    return spark.read.parquet(out)
+    table = new_run(out or new_work_dir(spark, "word_totals")) + "/table"
+    totals.write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

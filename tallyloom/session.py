@@ -8,6 +8,7 @@ session; this module never invents a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,20 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The paths directly below the folder ``path``; none if it does not exist."""
     p, fs = _hadoop_path(spark, path)
     return [str(f.getPath()) for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
+def new_run(out: str) -> str:
+    """The folder of a new run below the target ``out``; names sort by time."""
+    return f"{out.rstrip('/')}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
+def newest_run(spark: SparkSession, out: str, last: str = "table") -> str | None:
+    """The folder of the last run below ``out`` that wrote ``last``, the last thing that a run writes."""
+    done = [r for r in list_folder(spark, out) if path_exists(spark, f"{r}/{last}/_SUCCESS")]
+    return max(done, default=None)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from tallyloom.plans import jobs
+from tallyloom.plans import jobs, logs
+from tallyloom.session import newest_run
+from tallyloom.sources.tables import SCHEMAS
+from tests.support import assert_same_rows
 
 
 def _text(spark, run):
@@ -34,3 +37,24 @@ def test_rerun_replaces_the_result(spark, tmp_path):
         done = jobs.word_count_job(spark, str(tmp_path / "in.txt"), out, "text")
         assert sorted(f"{r.word}\t{r.n}" for r in done.result.collect()) == expected
         assert _text(spark, jobs.newest_run(spark, out)) == expected
+
+
+def test_host_history_is_counted_once_and_rejects_are_counted(spark, tmp_path):
+    # Made-up log lines and stored sums; the first write of the batch was replaced by the second.
+    lines = [(i, "a.log", i, t, None) for i, t in enumerate(["h1 x 10", "h2 x -", "h2 x many", ""])]
+    stored = spark.sql(
+        "SELECT * FROM VALUES (1L, 1L, 'h1', 99L, 9L, timestamp'2024-01-01'), (2L, 1L, 'h1', 5L, 1L, timestamp'2024-01-02')"
+        " AS t(partial_id, batch_id, host, sum_bytes, n_requests, written_at)"
+    )
+    spark.createDataFrame(lines, SCHEMAS["access_log_lines"]).write.parquet(str(tmp_path / "access_log_lines.parquet"))
+    stored.write.parquet(str(tmp_path / "host_size_partials.parquet"))
+    for query, expected in (
+        (logs.host_size_history_merge, [("h1", 15, 2, 7.0)]),
+        (logs.host_mean_size_by_file, [("a.log", "h1", 10, 1, 10.0)]),
+    ):
+        out = str(tmp_path / query.__name__)
+        for _ in range(2):
+            assert_same_rows(query(spark, str(tmp_path), out).collect(), expected)
+            run = newest_run(spark, out, "n_rejected")
+            assert spark.read.parquet(f"{run}/n_rejected").first().n == 2
+            assert {r.line for r in spark.read.parquet(f"{run}/rejected").collect()} == {"h2 x many", ""}
