@@ -38,17 +38,6 @@ _REWRITE_PATTERN = "(?s)" + _CUT_PATTERN + ".*"
 _REWRITE_TO = "$5$1 $2 $3 $4 $6 $7 $8 $9 $10 $11"
 
 
-def parsed_fields(line: Column) -> dict[str, Column]:
-    """Expressions for the nine fields and ``is_parsed`` of one line column.
-
-    Fields of a line that does not parse are null; ``is_parsed`` is never null.
-    The caller should project ``rewritten`` once and pass it back through
-    :func:`fields_from_rewritten` to avoid repeating the regex; this helper is
-    the one-step form for small plans.
-    """
-    return fields_from_rewritten(rewrite(line), line)
-
-
 def rewrite(line: Column) -> Column:
     """The line rewritten to ``<ws>host ident user time offset method endpoint protocol status size``."""
     return F.regexp_replace(line, F.lit(_REWRITE_PATTERN), F.lit(_REWRITE_TO))

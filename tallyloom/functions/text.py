@@ -49,8 +49,3 @@ def split_items(line: str | Column) -> Column:
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, " ", -1)
     )
-
-
-def split_lines(text: str | Column) -> Column:
-    """Array of the LF-separated lines of a multi-line text; null for null text."""
-    return F.split(_col(text), "\n", -1)

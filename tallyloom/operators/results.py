@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
+def sort_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     """``df`` ordered by ``keys`` ascending (byte order for strings)."""
     return df.orderBy(*keys)
 
