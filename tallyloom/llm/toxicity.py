@@ -5,9 +5,10 @@ so that other endings of an insult count too.  Filters of one, two and three wor
 the text; the strongest response of each filter anywhere in the text decides,
 so one insult in a long document counts as much as in a short one.
 
-The network is trained in numpy on a bounded sample.  Only words that occur in a
-certain share of the sample have an embedding; all others are zeros, so unseen
-words can't raise a score.  Scores are calibrated to probabilities on documents
+The network is trained in numpy on a bounded sample.  Only words that several
+toxic documents of one language hold have an embedding, so a language with few
+documents has its insults too; all others are zeros, so unseen words can't raise
+a score.  Scores are calibrated to probabilities on documents
 that the network did not learn from, and each language gets the threshold that
 separates its own documents best.
 """
@@ -73,10 +74,22 @@ class ToxicityModel:
         return float(np.maximum(best, 0) @ self.output[:-1] + self.output[-1])
 
 
-def train_network(docs: list[np.ndarray], toxic: np.ndarray, min_share: float = 0.005, epochs: int = 12) -> ToxicityModel:
-    """Train on the word keys of each document; a key needs to occur in ``min_share`` of them, and in three."""
-    keys, counts = np.unique(np.concatenate([np.unique(d) for d in docs]), return_counts=True)
-    keys = keys[(counts >= max(3, min_share * len(docs))) & (keys >= 0)]
+def _telling_keys(docs: list[np.ndarray], toxic: np.ndarray, langs: np.ndarray, min_docs: int) -> np.ndarray:
+    """The keys that at least ``min_docs`` toxic documents of one language hold, sorted."""
+    by_lang: dict[str | None, list[np.ndarray]] = {}
+    for own, is_toxic, lang in zip(docs, toxic, langs):
+        if is_toxic:
+            by_lang.setdefault(lang, []).append(np.unique(own))
+    chosen = [np.empty(0, dtype=np.int32)]
+    for held in by_lang.values():
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        chosen.append(keys[(counts >= min_docs) & (keys >= 0)])
+    return np.unique(np.concatenate(chosen))
+
+
+def train_network(docs: list[np.ndarray], toxic: np.ndarray, langs: np.ndarray, min_docs: int = 3, epochs: int = 12) -> ToxicityModel:
+    """Train on the word keys of each document; a key needs ``min_docs`` toxic documents of one language."""
+    keys = _telling_keys(docs, toxic, langs, min_docs)
     rng = np.random.default_rng(7)
     n_filters = FILTERS * len(WIDTHS)
     model = ToxicityModel(
@@ -153,18 +166,19 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 10
     if len(np.unique(toxic)) < 2:
         return None
     words = [np.frombuffer(b, dtype=np.int32).reshape(-1, 1 + len(STEMS)) for b in rows["words"]]
+    langs = rows["lang"].to_numpy()
     held = np.arange(len(words)) % 4 == 3
     if len(np.unique(toxic[held])) < 2 or len(np.unique(toxic[~held])) < 2:
         held = np.ones(len(words), dtype=bool)
-        model = train_network(words, toxic)
+        model = train_network(words, toxic, langs)
     else:
-        model = train_network([w for w, h in zip(words, held) if not h], toxic[~held])
+        model = train_network([w for w, h in zip(words, held) if not h], toxic[~held], langs[~held])
     logits = np.array([[model.logit(w)] for w, h in zip(words, held) if h])
     # The sample holds more toxic documents than the corpus; each row counts for those it stands for.
     shares = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     stands_for = np.array([shares[int(t)] / (toxic == t).sum() for t in toxic[held]])
     model.calibration = fit_logistic(logits, toxic[held], stands_for)
-    p, langs = sigmoid(model.calibration.logit(logits)), rows["lang"][held].to_numpy()
+    p, langs = sigmoid(model.calibration.logit(logits)), langs[held]
     model.thresholds = {g: _best_threshold(p[langs == g], toxic[held][langs == g]) for g in set(langs) if g is not None}
     return model
 

@@ -121,6 +121,19 @@ def test_toxicity_of_held_out_documents(spark):
     assert len(odd) == len(ODD_TEXTS) and all(r.score < 0.3 for r in odd)
 
 
+def test_toxicity_in_a_language_with_few_documents(spark):
+    rng = random.Random(8)
+    # Made-up insults; the second language has a hundredth of the documents.
+    insults = {"aa": "zorgfink", "bb": "blemwit"}
+    rows = [("aa", i % 20 == 0) for i in range(2000)] + [("bb", i % 4 == 0) for i in range(32)]
+    texts = [f"{_prose(rng, g, 6)} {insults[g] if t else 'calm'} {_prose(rng, g, 6)}" for g, t in rows]
+    docs = documents(spark, texts, [g for g, _ in rows])
+    model = train_toxicity_model(docs, _labels(spark, "toxic", [int(t) for _, t in rows]))
+    new = [f"{_prose(rng, 'bb', 6)} {w} {_prose(rng, 'bb', 6)}" for w in ["blemwit", "calm"] * 10]
+    found = score_toxicity(documents(spark, new, ["bb"] * 20), model).orderBy("doc_id").collect()
+    assert [r.score >= 0.3 for r in found] == [True, False] * 10
+
+
 def test_licence_notices_are_found_where_they_stand(spark):
     rng = random.Random(7)
     plain = [_prose(rng, "bb") for _ in range(60)]
