@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from importlib.resources import files
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -36,10 +37,22 @@ def notices() -> dict[str, list[str]]:
     return json.loads(files("tallyloom.llm").joinpath("licence_notices.json").read_text(encoding="utf-8"))
 
 
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """The hashes of the pairs of neighboring words."""
+    return words[:-1] * _PAIR + words[1:]
+
+
 def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of ``text`` and of its pairs of neighboring words."""
     words = word_hashes(text)
-    return words, words[:-1] * _PAIR + words[1:]
+    return words, _pairs(words)
+
+
+def _densest(hits: np.ndarray) -> tuple[int, int]:
+    """Start and end of the run of ``hits`` in which true values outnumber false ones the most."""
+    total = np.concatenate([[0], np.cumsum(np.where(hits, 1, -1))])
+    end = int(np.argmax(total - np.minimum.accumulate(total)))
+    return int(np.argmin(total[: end + 1])), end
 
 
 @dataclass(frozen=True)
@@ -57,21 +70,36 @@ class LicenceModel:
         """Every pair that is in a notice, sorted."""
         return np.unique(np.concatenate([t for own in self.templates for t in own]))
 
-    def features(self, text: str) -> np.ndarray:
-        """Whether each known word and pair is in ``text``, and the share of its words that are known."""
-        words, pairs = _grams(text)
+    def features(self, words: np.ndarray) -> np.ndarray:
+        """Whether each known word and pair is among ``words``, and the share of them that are known."""
         known = np.isin(words, self.grams).mean() if len(words) else 0.0
-        return np.append(np.isin(self.grams, np.concatenate([words, pairs])), known).astype(float)
+        return np.append(np.isin(self.grams, np.concatenate([words, _pairs(words)])), known).astype(float)
 
-    def probabilities(self, text: str) -> np.ndarray:
-        """Per family, the probability that ``text`` is one of its notices."""
-        x = self.features(text)[None, :]
+    def probabilities(self, words: np.ndarray) -> np.ndarray:
+        """Per family, the probability that ``words`` are one of its notices."""
+        x = self.features(words)[None, :]
         return np.array([sigmoid(r.logit(x))[0] for r in self.regressions])
 
-    def overlap(self, text: str, family: int) -> float:
-        """The largest share of a notice of ``family`` whose word pairs ``text`` holds."""
-        pairs = _grams(text)[1]
-        return max(float(np.isin(t, pairs).mean()) for t in self.templates[family])
+    def judge(self, words: np.ndarray) -> Iterator[tuple[int, float, float, int, int]]:
+        """``(family, probability, overlap, first, last)`` of each family with a confirmed notice in ``words``.
+
+        Only the run of words in which a notice is densest is classified, so
+        other text or another licence beside it doesn't hide it.
+        """
+        pairs = _pairs(words)
+        for family, own in enumerate(self.templates):
+            found = []
+            for template in own:
+                if np.isin(template, pairs).mean() < MIN_OVERLAP:
+                    continue
+                first, last = _densest(np.isin(pairs, template))
+                overlap = float(np.isin(template, pairs[first:last]).mean())
+                p = float(self.probabilities(words[first : last + 1])[family])
+                if p >= self.threshold and overlap >= MIN_OVERLAP:
+                    found.append((overlap, p, first, last))
+            if found:
+                overlap, p, first, last = max(found)
+                yield family, p, overlap, first, last
 
     @cached_property
     def shares(self) -> np.ndarray:
@@ -79,25 +107,43 @@ class LicenceModel:
         notices = [t for own in self.templates for t in own]
         return np.array([np.bincount(np.searchsorted(self.pairs, t), minlength=len(self.pairs)) / len(t) for t in notices])
 
-    def may_hold(self, text: str) -> bool:
-        """Whether ``text`` holds enough of any notice for a prediction to be confirmed."""
-        pairs = _grams(text)[1]
+    def may_hold(self, words: np.ndarray) -> bool:
+        """Whether ``words`` hold enough of any notice for a prediction to be confirmed."""
+        pairs = _pairs(words)
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         present = np.zeros(len(self.pairs))
         present[at[self.pairs[at] == pairs]] = 1
         return bool((self.shares @ present).max() >= MIN_OVERLAP - 1e-9)
 
     def find(self, text: str) -> Iterator[tuple[int, str, str, float, float]]:
-        """``(line, paragraph, family, probability, overlap)`` of each confirmed notice; lines count from 1."""
-        if not self.may_hold(text):
+        """``(line, paragraph, family, probability, overlap)`` of each confirmed notice; lines count from 1.
+
+        A notice on one line is found there; one that is wrapped is found in
+        its paragraph and comes with all lines that it touches.
+        """
+        if not self.may_hold(word_hashes(text)):
             return
-        for number, line in enumerate(text.split("\n"), 1):
-            if not self.may_hold(line):
+        lines = text.split("\n")
+        for blank, numbered in groupby(enumerate(lines), lambda x: not x[1].strip()):
+            if blank:
+                continue
+            numbers = [n for n, _ in numbered]
+            by_line = [word_hashes(lines[n]) for n in numbers]
+            words = np.concatenate(by_line)
+            if not self.may_hold(words):
+                continue
+            seen = set()
+            for n, own in zip(numbers, by_line):
+                for family, p, overlap, _, _ in self.judge(own) if self.may_hold(own) else ():
+                    seen.add((n, family))
+                    yield n + 1, lines[n], self.families[family], p, overlap
+            if len(numbers) == 1:
                 continue
-            p = self.probabilities(line)
-            best = int(p.argmax())
-            if p[best] >= self.threshold and (overlap := self.overlap(line, best)) >= MIN_OVERLAP:
-                yield number, line, self.families[best], float(p[best]), overlap
+            line_of = np.repeat(numbers, [len(own) for own in by_line])
+            for family, p, overlap, first, last in self.judge(words):
+                top, end = int(line_of[first]), int(line_of[last])
+                if not any((n, family) in seen for n in range(top, end + 1)):
+                    yield top + 1, "\n".join(lines[top : end + 1]), self.families[family], p, overlap
 
 
 def _variants(notice: str, background: list[str], rng: np.random.Generator) -> Iterator[str]:
@@ -129,11 +175,11 @@ def train_licence_model(docs: DataFrame, paragraphs: int = 2000, false_share: fl
     rng = np.random.default_rng(11)
     examples = [(v, k) for k, f in enumerate(families) for n in known[f] for v in _variants(n, background, rng)]
     learned, held = background[::2], background[1::2]
-    x = np.array([blank.features(t) for t in [*(v for v, _ in examples), *learned]])
+    x = np.array([blank.features(word_hashes(t)) for t in [*(v for v, _ in examples), *learned]])
     y = np.array([*(k for _, k in examples), *[-1] * len(learned)])
     regressions = tuple(fit_logistic(x, (y == k).astype(float), penalty=1e-2) for k in range(len(families)))
     model = LicenceModel(families, grams, regressions, 1.0, templates)
-    scores = [model.probabilities(t).max() for t in held]
+    scores = [model.probabilities(word_hashes(t)).max() for t in held]
     threshold = max(0.5, float(np.quantile(scores, 1 - false_share))) if scores else 0.5
     return LicenceModel(families, grams, regressions, threshold, templates)
 
@@ -141,8 +187,8 @@ def train_licence_model(docs: DataFrame, paragraphs: int = 2000, false_share: fl
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``(doc_id, line, notice, family, probability, overlap)`` for every notice in the whole text of ``docs``.
 
-    A paragraph is a line of the text.  Documents without a notice, null and
-    empty texts have no row.
+    A paragraph is a run of lines up to a blank one.  ``line`` is where the
+    notice begins.  Documents without a notice, null and empty texts have no row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

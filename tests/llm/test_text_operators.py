@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm.bpe import encode_documents
 from tallyloom.llm.languages import predict_languages, train_language_model
-from tallyloom.llm.licences import find_licences, train_licence_model
+from tallyloom.llm.licences import find_licences, notices, train_licence_model
 from tallyloom.llm.line_rules import judge_documents
 from tallyloom.llm.quality import score_quality, train_quality_model
 from tallyloom.llm.queries import read_tokenizer
@@ -143,6 +144,19 @@ def test_licence_notices_are_found_where_they_stand(spark):
     assert [(r.doc_id, r.line, r.family) for r in found] == [(60, 2, "MIT"), (61, 1, "Apache")]
 
 
+def test_wrapped_and_double_licence_notices(spark):
+    rng = random.Random(9)
+    plain = [_prose(rng, "bb") for _ in range(60)]
+    long = [(family, n) for family, own in notices().items() for n in own if len(n) > 100]
+    wrapped = ["\n".join([plain[0], "", *(f"# {x}" for x in textwrap.wrap(n, 78)), plain[1]]) for _, n in long]
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    docs = documents(spark, [*plain, *wrapped, both])
+    found = find_licences(docs, train_licence_model(docs)).collect()
+    assert {(r.doc_id - 60, r.family) for r in found} == {
+        *((i, family) for i, (family, _) in enumerate(long)), (len(long), "MIT"), (len(long), "Apache")
+    }
+
+
 @pytest.mark.parametrize("operator", [judge_documents, lambda d: encode_documents(d, read_tokenizer()), lambda d: score_quality(d, None)])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, ["a"]).where("doc_id < 0")).count() == 0
