@@ -27,6 +27,9 @@ WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 
 BARS = "|>»›•"
+# A line is navigation or boilerplate only with a bar, or a phrase, for every so many words.
+WORDS_PER_BAR = 8
+WORDS_PER_PHRASE = 20
 # Licence and rights notices, cookie and script notices, site footers; in lower case.
 BOILERPLATE = (
     "all rights reserved",
@@ -66,12 +69,21 @@ def _is_noisy(line: Column) -> Column:
     return (noise > 2) & (noise * 4 > F.regexp_count(line, F.lit(WORD)))
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line is text worth keeping by the rules on punctuation, navigation and boilerplate.
+def _is_navigation(line: Column) -> Column:
+    """Navigation: items between three bars, arrows or bullets or more, at least one for every eight words."""
+    bars = _count_any(line, BARS)
+    return (bars > 2) & (bars * WORDS_PER_BAR >= F.regexp_count(line, F.lit(WORD)))
 
-    Navigation is a line of items between three bars, arrows or bullets or more.
-    """
-    return ~(_is_noisy(line) | (_count_any(line, BARS) > 2) | _has_boilerplate(line))
+
+def _is_boilerplate(line: Column) -> Column:
+    """Boilerplate: at least one listed phrase for every twenty words, so that a mention in a long text is no reason."""
+    phrases = F.regexp_count(F.lower(line), F.lit("|".join(BOILERPLATE)))
+    return _has_boilerplate(line) & (phrases * WORDS_PER_PHRASE >= F.regexp_count(line, F.lit(WORD)))
+
+
+def line_passes(line: Column) -> Column:
+    """Whether a line is text worth keeping by the rules on punctuation, navigation and boilerplate."""
+    return ~(_is_noisy(line) | _is_navigation(line) | _is_boilerplate(line))
 
 
 def _may_fail(text: Column, n_symbols: Column) -> Column:

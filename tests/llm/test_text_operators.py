@@ -86,6 +86,14 @@ def test_line_rules_drop_bad_lines_and_documents(spark):
     assert [r.clean_text for r in rows] == [good, good, ""]
 
 
+def test_line_rules_keep_long_lines_with_a_mention(spark):
+    rng = random.Random(10)
+    mentions = ["a cookie recipe", "licensed under", "click here", "© 2020", "a | b | c | d", "x > y > z > w"]
+    texts = [f"{_prose(rng, 'aa')} {m} {_prose(rng, 'bb')}" for m in mentions]
+    rows = judge_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.kept, r.clean_text) for r in rows] == [(True, t) for t in texts]
+
+
 def _labels(spark, column, values):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"doc_id long, {column} int")
 
