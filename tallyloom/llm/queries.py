@@ -17,6 +17,7 @@ from tallyloom.llm.licences import find_licences, train_licence_model
 from tallyloom.llm.line_rules import judge_documents
 from tallyloom.llm.mixture import mix
 from tallyloom.llm.near_copies import near_copies
+from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.quality import score_quality, train_quality_model
 from tallyloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyloom.llm.web_archive import archive_pages
@@ -101,3 +102,11 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The groups of near copies among the documents."""
     return near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training windows, with a checksum of its tokens."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), read_tokenizer())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
