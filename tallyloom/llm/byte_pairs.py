@@ -67,11 +67,6 @@ def rank_table(spec: dict, word_end: bytes = b"") -> dict[bytes, int]:
     return {b: i for i, b in tokens.items() if _builds(b, merges, word_end)}
 
 
-def byte_level_encoder(spec: dict, pattern: str) -> tiktoken.Encoding:
-    """An encoder for a byte-level vocabulary whose words match ``pattern``; special strings are plain text."""
-    return tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=rank_table(spec), special_tokens={})
-
-
 def word_ranks(tokenizer_json: str) -> dict[bytes, int]:
     """The rank table that a :class:`WordEncoder` takes: made once, for all tasks."""
     return rank_table(json.loads(tokenizer_json), _WORD_END)

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.llm.alignment import align_documents, score_links
 from tallyloom.llm.bpe import encode_documents
 from tallyloom.llm.copies import exact_copies
 from tallyloom.llm.languages import predict_languages, train_language_model
@@ -29,10 +30,15 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def _vocabulary(name: str, folder: str | None = None) -> bytes:
+    """The content of a vocabulary file in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def read_tokenizer(folder: str | None = None) -> str:
     """The content of ``word_bpe_49k.json`` in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        return f.read()
+    return _vocabulary("word_bpe_49k.json", folder).decode()
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +116,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece vocabulary meet in every document.
+
+    The groups come as a digest of their text, which is empty without tokens.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = align_documents(docs, _vocabulary("byte_bpe_50k.json").decode(), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
