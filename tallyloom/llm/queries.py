@@ -19,6 +19,7 @@ from tallyloom.llm.line_rules import judge_documents
 from tallyloom.llm.mixture import mix
 from tallyloom.llm.near_copies import near_copies
 from tallyloom.llm.packing import pack_documents
+from tallyloom.llm.phrases import collocations, frequent_phrases
 from tallyloom.llm.quality import score_quality, train_quality_model
 from tallyloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyloom.llm.web_archive import archive_pages
@@ -128,3 +129,8 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fixed phrases of each language in the documents, the strongest first."""
+    return collocations(frequent_phrases(read_table(spark, tables_dir, "documents")))
