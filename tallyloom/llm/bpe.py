@@ -15,16 +15,18 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-_BATCH_CHARS = 1 << 22
+_BATCH_CHARS = 1 << 20
 _TRIE_CHUNKS = 1 << 15
-_KNOWN_CHUNKS = 1 << 19
+# Encoded chunks that are kept for later batches, as far as they were used lately.
+_KNOWN_CHUNKS = 1 << 18
 # Characters on which the Unicode versions of Python and of the tokenizers library agree.
 _LATIN = re.compile("[\x00-\u024f]*").fullmatch
 
@@ -36,43 +38,58 @@ def _byte_symbols() -> str:
     return "".join(chr(b if b in visible else next(spare)) for b in range(256))
 
 
+class _Answers(dict):
+    """What a function of two numbers returns, computed once per pair."""
+
+    def __init__(self, function: Callable[[int, int], bool]):
+        self._function = function
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        self[pair] = answer = self._function(*pair)
+        return answer
+
+
 class WordBpe:
     """Encoder and decoder for one vocabulary file's content."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.texts = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        # The library only normalises and splits here, so it gets no vocabulary.
+        no_words = {"type": "WordLevel", "vocab": {}, "unk_token": ""}
+        self._tokenizer = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "post_processor": None, "model": no_words}))
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._words = regex.compile(split)
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self._symbols = dict(enumerate(_byte_symbols()))
         self._ranks: dict[tuple[int, int], int] = {}
-        halves: dict[int, tuple[int, int, int]] = {}
+        # By token: the two that merge into it, and the rank of that merge.
+        self._halves: dict[int, tuple[int, int, int]] = {}
         for rank, (a, b) in enumerate(model["merges"]):
             pair = self.ids[a], self.ids[b]
             self._ranks.setdefault(pair, rank)
-            halves.setdefault(self.ids[a + b], (*pair, rank))
-        self._right = {t: self._edge(t, halves, 1) for t in self.ids.values()}
-        self._left = {t: self._edge(t, halves, 0) for t in self.ids.values()}
-        self._follows: dict[tuple[int, int], bool] = {}
+            self._halves.setdefault(self.ids[a + b], (*pair, rank))
+        self._follows = _Answers(self._may_follow)
         self._tails = {t[i:] for t in self.ids for i in range(len(t))}
         self._longest = max(map(len, self.ids))
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
-    @staticmethod
-    def _edge(token: int, halves: dict[int, tuple[int, int, int]], side: int) -> list[tuple[int, float]]:
+    @cached_property
+    def texts(self) -> dict[int, str]:
+        """The text of each token; only decoding needs it."""
+        return {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+
+    def _edge(self, token: int, side: int) -> Iterator[tuple[int, float]]:
         """The parts that lie on one side of ``token`` while it is merged, each with the rank that ends it."""
-        parts, until = [], float("inf")
-        while token in halves:
-            parts.append((token, until))
-            until = halves[token][2]
-            token = halves[token][side]
-        return [*parts, (token, until)]
+        until = float("inf")
+        while (halves := self._halves.get(token)) is not None:
+            yield token, until
+            token, until = halves[side], halves[2]
+        yield token, until
 
     def _may_follow(self, before: int, token: int) -> bool:
         """Whether no merge joins the two tokens while each is being merged.
@@ -81,8 +98,9 @@ class WordBpe:
         the part on its left, and not after the one that ends the part on its
         right: of equal pairs, the leftmost merges first.
         """
-        for a, a_until in self._right[before]:
-            for b, b_until in self._left[token]:
+        left = list(self._edge(token, 0))
+        for a, a_until in self._edge(before, 1):
+            for b, b_until in left:
                 rank = self._ranks.get((a, b))
                 if rank is not None and rank < a_until and rank <= b_until:
                     return False
@@ -109,21 +127,18 @@ class WordBpe:
             depth, symbol, node = todo.pop()
             del path[depth + 1 :]
             text = path[depth][2] + symbol
-            # Tokens that end here, found from the shortest on; the right one is unique.
-            size, token, start = len(symbol), -1, depth
-            while start >= 0 and (tail := text[-size:]) in tails:
-                if (t := ids.get(tail)) is not None:
-                    if start == 0:
-                        token = t
-                        break
-                    pair = path[start][0], t
-                    if (good := follows.get(pair)) is None:
-                        good = follows[pair] = self._may_follow(*pair)
-                    if good:
+            # Exactly one token that ends here is right.  Mostly the last one grew by this symbol.
+            start = path[depth][1]
+            token = ids.get(text[start - depth - len(symbol) :])
+            if token is None or start and not follows[path[start][0], token]:
+                # Else it is found from the shortest on.
+                size, token, start = len(symbol), -1, depth
+                while start >= 0 and (tail := text[-size:]) in tails:
+                    if (t := ids.get(tail)) is not None and (start == 0 or follows[path[start][0], t]):
                         token = t
                         break
-                size += 1
-                start -= 1
+                    size += 1
+                    start -= 1
             if isinstance(node, str):
                 encoded = [token]
                 while start:
@@ -146,9 +161,12 @@ class WordBpe:
     def _learn(self, chunks: set[str]) -> None:
         """Encode the chunks that are not known yet."""
         if len(self._known) > _KNOWN_CHUNKS:
-            self._known.clear()
+            self._earlier, self._known = self._known, {}
+        if len(self._follows) > _KNOWN_CHUNKS * 4:
             self._follows.clear()
-        new = sorted(chunks.difference(self._known))
+        unknown = chunks.difference(self._known)
+        self._known.update({c: self._earlier[c] for c in unknown if c in self._earlier})
+        new = sorted(unknown.difference(self._earlier))
         for i in range(0, len(new), _TRIE_CHUNKS):
             split = {c: self._split(c) for c in new[i : i + _TRIE_CHUNKS]}
             words = dict(self.encode_words({w for words in split.values() for w in words}))
@@ -175,7 +193,7 @@ class WordBpe:
         return " ".join(map(self.texts.__getitem__, array("I", ids)))
 
 
-def _by_chars(texts: list[str]) -> Iterator[list[str]]:
+def _by_chars(texts: Iterable[str]) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``_BATCH_CHARS`` characters, at least one text each."""
     chunk, size = [], 0
     for t in texts:
@@ -188,12 +206,13 @@ def _by_chars(texts: list[str]) -> Iterator[list[str]]:
         yield chunk
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_json: str, decode: bool = True) -> DataFrame:
     """``(doc_id, ids, decoded)`` for every row of ``docs``, from its whole ``text``.
 
     ``ids`` is binary, four little-endian bytes a token; ``decoded`` is the
-    text that the ids decode to.  A null text encodes like an empty one, to no
-    tokens.  ``tokenizer_json`` is the content of the vocabulary file, which
+    text that the ids decode to, and is left out without ``decode``.  A null text
+    encodes like an empty one, to no tokens, and rows that repeat are encoded
+    each time.  ``tokenizer_json`` is the content of the vocabulary file, which
     tasks get by broadcast (a few MB).
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -201,18 +220,14 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = WordBpe(shared.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
             start = 0
-            for chunk in _by_chars(texts):
+            for chunk in _by_chars(t.as_py() or "" for t in batch.column("text")):
                 ids = bpe.encode_batch(chunk)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(start, len(chunk)),
-                        pa.array(ids, pa.binary()),
-                        pa.array(map(bpe.decode, ids), pa.string()),
-                    ],
-                    ["doc_id", "ids", "decoded"],
-                )
+                columns = {"doc_id": batch.column("doc_id").slice(start, len(chunk)), "ids": pa.array(ids, pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array(map(bpe.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
                 start += len(chunk)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, decoded string")
+    schema = "doc_id long, ids binary" + ", decoded string" * decode
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
