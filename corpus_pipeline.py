@@ -7,6 +7,9 @@ documents they were given; the last returns token ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +24,28 @@ from tallyloom.session import new_work_dir
 from tallyloom.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def any_columns(stage: Stage) -> Stage:
+    """``stage`` for documents with further columns of any name: they are numbered inside, and named again after it."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "source", "lang") else f"further_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), tables_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+@any_columns
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the quality classifier keeps."""
     model = train_quality_model(docs, read_table(spark, tables_dir, "labels"))
     return score_quality(docs, model, tuple(docs.columns)).where("kept").select(*docs.columns)
 
 
+@any_columns
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of equal texts."""
     docs = file_backed(docs)
@@ -34,12 +53,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return docs.select(*docs.columns, place().alias("at")).join(small_side(dropped), "at", "left_anti").select(*docs.columns)
 
 
+@any_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
     dropped = written(near_copies(docs).where("doc_id != component_id").select("doc_id"), "dropped-near-copies")
     return docs.join(small_side(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
+@any_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in training order; one is repeated as often as its source needs, at most three times."""
     return training_order(mix(docs))
@@ -47,7 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids)``, the ids as little-endian unsigned 32-bit integers."""
-    encoded = encode_documents(docs, read_tokenizer())
+    encoded = encode_documents(docs, read_tokenizer(), decode=False)
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
