@@ -139,9 +139,21 @@ def test_archives_hold_every_page(spark):
 
 
 def test_pipeline_stages_hand_on_documents(spark, sf0001):
-    docs = documents(spark, ODD_TEXTS + ["some more text to keep here"] * 3).select("doc_id", "text", "lang", "source", "n_chars")
+    docs = documents(spark, ODD_TEXTS + ["some more text to keep here"] * 3)
+    # Names that the stages use for their own columns.
+    for name in ("at", "mix", "digest", "kept", "fingerprint"):
+        docs = docs.withColumn(name, F.lit(7))
+    columns, empty = docs.columns, docs.where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = corpus_pipeline.written(stage(spark, docs, sf0001), "stage")
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        assert docs.columns == columns
+        assert docs.where("at != 7 OR mix != 7 OR kept != 7").count() == 0
+        empty = corpus_pipeline.written(stage(spark, empty, sf0001), "stage")
+        assert (empty.columns, empty.count()) == (columns, 0)
+    assert docs.count() > 0
     assert corpus_pipeline.encode(spark, docs, sf0001).columns == ["doc_id", "n_tokens", "ids"]
+    assert corpus_pipeline.encode(spark, empty, sf0001).count() == 0
+
+
+def test_pipeline_runs_on_all_documents(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
