@@ -112,6 +112,14 @@ def request_instant(time_text: Column) -> Column:
     )
 
 
+def request_instant_any_offset(time_text: Column) -> Column:
+    """Like :func:`request_instant`, with any four digits as the offset: local time minus hours and minutes."""
+    local = F.unix_seconds(request_instant(F.concat(F.substring(time_text, 1, 20), F.lit(" +0000"))))
+    offset = F.substring(time_text, 23, 2).try_cast("int") * 3600 + F.substring(time_text, 25, 2).try_cast("int") * 60
+    instant = F.timestamp_seconds(F.when(F.substring(time_text, 22, 1) == "-", local + offset).otherwise(local - offset))
+    return F.when(time_text.rlike(_TIME_TEXT_FORM), instant)
+
+
 def truncate_to_hour(instant: Column) -> Column:
     """The instant truncated to its UTC hour, independent of the session time zone."""
     seconds = F.unix_seconds(instant)

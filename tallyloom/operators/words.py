@@ -35,6 +35,20 @@ def word_count(df: DataFrame, line_col: str = "line", by: Sequence[str] = ()) ->
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def search_index(lines: DataFrame, n_files: int) -> DataFrame:
+    """``(word, source_file, n, n_files, weight)``: the files that hold each word, and how telling it is for them.
+
+    ``weight`` is ``n * ln(all files / files with the word)``, so a word that every
+    one of the ``n_files`` files holds weighs nothing.  Files are counted per
+    task first.  The join on the word is the only step that brings a word's files
+    together, and adaptive execution splits it for a word in very many files.
+    """
+    counts = word_count(lines, by=["source_file"])
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    weight = F.col("n") * F.log(F.lit(float(n_files)) / F.col("n_files"))
+    return counts.join(files, "word").select("word", "source_file", "n", "n_files", weight.alias("weight"))
+
+
 def merge_word_counts(partials: DataFrame, word_col: str = "word", n_col: str = "n") -> DataFrame:
     """``(word, n)``: partial counts summed per word."""
     return partials.groupBy(F.col(word_col).alias("word")).agg(F.sum(n_col).cast("bigint").alias("n"))

@@ -26,10 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import session
+from tallyloom.operators import baskets as B
 from tallyloom.operators import cooccurrence as C
 from tallyloom.operators import logs as L
 from tallyloom.operators import results as R
+from tallyloom.operators import visits as V
 from tallyloom.operators import words as W
+from tallyloom.plans.logs import first_deliveries
 from tallyloom.session import new_run, new_work_dir
 from tallyloom.sources.tables import SCHEMAS, table_path
 from tallyloom.sources.textfiles import read_lines, write_key_values
@@ -190,6 +193,40 @@ def log_analytics_job(spark: SparkSession, input_path: str, input_format: str =
     return L.log_report(L.access_log_records(lines, fields=("status", "host", "endpoint", "bytes")))
 
 
+def site_visits_job(spark: SparkSession, input_path: str, out: str, input_format: str = "parquet") -> JobOutput:
+    """The visits of each host, where a pause of more than 30 minutes starts a new one.
+
+    Re-delivered copies of a line count once.  Lines of text files with equal
+    times are in the order in which Spark reads them.
+    """
+    out = new_run(out)
+    if input_format == "parquet":
+        lines = first_deliveries(read_input(spark, input_path, input_format, SCHEMAS["access_log_lines"]))
+    else:
+        lines = read_input(spark, input_path, input_format).withColumn("byte_offset", F.monotonically_increasing_id())
+    table = _save(spark, V.site_visits(V.timed_requests(lines)), out)
+    return JobOutput(table, {"table": f"{out}/table"})
+
+
+def basket_rules_job(spark: SparkSession, input_path: str, out: str, input_format: str = "parquet") -> JobOutput:
+    """Items that at least 1% of all baskets hold together (``<out>/sets``), and the rules that follow from them."""
+    out = new_run(out)
+    baskets = _basket_sequences(spark, input_path, input_format)
+    n_baskets = baskets.count()
+    B.frequent_sets(baskets, n_baskets).write.parquet(f"{out}/sets")
+    table = _save(spark, B.basket_rules(spark.read.parquet(f"{out}/sets"), n_baskets), out)
+    return JobOutput(table, {"sets": f"{out}/sets", "table": f"{out}/table"})
+
+
+def search_index_job(spark: SparkSession, input_path: str, out: str, input_format: str = "parquet") -> JobOutput:
+    """For each word, the files that hold it, weighted by how telling the word is for the file."""
+    out = new_run(out)
+    lines = read_input(spark, input_path, input_format, SCHEMAS["text_lines"] if input_format == "parquet" else None)
+    n_files = lines.select("source_file").distinct().count()
+    table = _save(spark, W.search_index(lines, n_files), out)
+    return JobOutput(table, {"table": f"{out}/table"})
+
+
 # ------------------------------------------------ the jobs over a tables folder
 
 
@@ -239,6 +276,21 @@ def run_log_analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_analytics_job(spark, table_path(tables_dir, "access_log_lines"))
 
 
+def run_site_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`site_visits_job` over ``access_log_lines``, into a fresh folder."""
+    return site_visits_job(spark, table_path(tables_dir, "access_log_lines"), new_work_dir(spark, "site_visits_job")).result
+
+
+def run_basket_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`basket_rules_job` over ``item_seq_lines``, into a fresh folder."""
+    return basket_rules_job(spark, table_path(tables_dir, "item_seq_lines"), new_work_dir(spark, "basket_rules_job")).result
+
+
+def run_search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`search_index_job` over ``text_lines``, into a fresh folder."""
+    return search_index_job(spark, table_path(tables_dir, "text_lines"), new_work_dir(spark, "search_index_job")).result
+
+
 _JOBS = {
     "word_count": word_count_job,
     "combined_word_count": combined_word_count_job,
@@ -247,6 +299,9 @@ _JOBS = {
     "pair_frequency": pair_frequency_job,
     "stripe_frequency": stripe_frequency_job,
     "hybrid_frequency": hybrid_frequency_job,
+    "site_visits": site_visits_job,
+    "basket_rules": basket_rules_job,
+    "search_index": search_index_job,
 }
 
 

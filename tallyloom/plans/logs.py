@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.accesslog import LOG_FIELDS
 from tallyloom.operators import logs as L
 from tallyloom.operators import sketches as K
+from tallyloom.operators import visits as V
 from tallyloom.operators.partials import latest_writes
 from tallyloom.session import new_run, new_work_dir
 from tallyloom.sources.tables import read_table
@@ -165,6 +166,11 @@ def deduplicated_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.log_report(L.access_log_records(unique, fields=("status", "host", "endpoint", "bytes")))
 
 
+def endpoint_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which endpoint a host requests after which, at most 30 minutes later, with relative frequencies."""
+    return V.endpoint_transitions(V.timed_requests(first_deliveries(_lines(spark, tables_dir))))
+
+
 # --------------------------------------------------------------- host sizes
 
 
@@ -397,6 +403,40 @@ DEDUPLICATED_LOG_REPORT_SQL = _report_sql(
     PARSED_LOG_LINES_SQL.replace("FROM access_log_lines", f"FROM ({FIRST_DELIVERIES_SQL})"), "", True
 )
 
+# Requests with the one before and the one after of the same host; seconds since 1970 as time.
+ORDERED_REQUESTS_SQL = PARSED_LOG_LINES_SQL.replace("FROM access_log_lines", f"FROM ({FIRST_DELIVERIES_SQL})") + r"""
+, timed AS (
+  SELECT host, endpoint, log_file, byte_offset,
+         epoch(try_strptime(time_text[1:20], '%d/%b/%Y:%H:%M:%S'))
+           - CAST(time_text[22] || '1' AS INT) * (CAST(time_text[23:24] AS INT) * 3600 + CAST(time_text[25:26] AS INT) * 60) AS t
+  FROM recs
+  WHERE is_parsed
+    AND regexp_matches(time_text, '^[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$')
+), ordered AS (
+  SELECT *, t - lag(t) OVER w AS pause, lead(t) OVER w - t AS next_pause, lead(endpoint) OVER w AS next_endpoint
+  FROM timed WHERE t IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY t, log_file, byte_offset)
+)
+"""
+
+SITE_VISITS_SQL = ORDERED_REQUESTS_SQL + """
+, visits AS (
+  SELECT *, count(*) FILTER (pause IS NULL OR pause > 1800) OVER (PARTITION BY host ORDER BY t, log_file, byte_offset) AS visit
+  FROM ordered
+)
+SELECT host, make_timestamp(CAST(min(t) AS BIGINT) * 1000000) AS started_at, make_timestamp(CAST(max(t) AS BIGINT) * 1000000) AS ended_at,
+       count(*) AS n, first(endpoint ORDER BY t, log_file, byte_offset) AS entry_endpoint,
+       last(endpoint ORDER BY t, log_file, byte_offset) AS exit_endpoint
+FROM visits GROUP BY host, visit
+"""
+
+ENDPOINT_TRANSITIONS_SQL = ORDERED_REQUESTS_SQL + """
+, counts AS (
+  SELECT endpoint, next_endpoint, count(*) AS n FROM ordered WHERE next_pause <= 1800 GROUP BY ALL
+)
+SELECT endpoint, next_endpoint, n, CAST(sum(n) OVER (PARTITION BY endpoint) AS BIGINT) AS total, n / sum(n) OVER (PARTITION BY endpoint) AS freq
+FROM counts
+"""
+
 # Per line: host (first field), last field and its integer value, by the
 # single-space split with one trailing CR removed and trailing empties dropped.
 SIZE_FIELDS_SQL = r"""

@@ -123,6 +123,13 @@ FROM (SELECT source_file, unnest({TOKENS_SQL.format(col='line')}) AS word FROM t
 GROUP BY source_file, word
 """
 
+SEARCH_INDEX_SQL = f"""
+WITH counts AS ({WORD_COUNT_BY_FILE_SQL})
+SELECT word, source_file, n, count(*) OVER (PARTITION BY word) AS n_files,
+       n * ln((SELECT count(DISTINCT source_file) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""
+
 LINE_TOKENS_SQL = f"""
 SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word
 FROM (SELECT line_id, {TOKENS_SQL.format(col='line')} AS toks FROM text_lines)

@@ -33,6 +33,8 @@ CASES = [
     (logs.parsed_only_log_report, logs.PARSED_ONLY_LOG_REPORT_SQL),
     (logs.deduplicate_log_lines, logs.FIRST_DELIVERIES_SQL),
     (logs.deduplicated_log_report, logs.DEDUPLICATED_LOG_REPORT_SQL),
+    (logs.endpoint_transitions, logs.ENDPOINT_TRANSITIONS_SQL),
+    (jobs.run_site_visits_job, logs.SITE_VISITS_SQL),
     (logs.host_size_records, logs.HOST_SIZE_RECORDS_SQL),
     (jobs.run_host_mean_size_job, logs.HOST_MEAN_SIZE_SQL),
     (jobs.run_combined_host_mean_size_job, logs.HOST_MEAN_SIZE_SQL),
@@ -43,6 +45,7 @@ CASES = [
     (jobs.run_word_count_job, words.WORD_COUNT_SQL),
     (jobs.run_combined_word_count_job, words.WORD_COUNT_SQL),
     (words.word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
+    (jobs.run_search_index_job, words.SEARCH_INDEX_SQL),
     (words.line_tokens, words.LINE_TOKENS_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.distinct_word_count, words.DISTINCT_WORD_COUNT_SQL),
