@@ -22,6 +22,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pandas as pd
@@ -33,6 +34,8 @@ from tallyloom.llm.tables import small_side, written
 from tallyloom.session import new_work_dir
 
 ARCHIVE_BYTES = 64 << 20
+# From here on, tasks take several archives each.
+_MOST_TASKS = 10_000
 _END = b"\r\n\r\n"
 
 
@@ -40,6 +43,8 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of ``uri`` and the path in it."""
     if uri.startswith("file:/") and not uri.startswith("file:///"):
         uri = "file:///" + uri.removeprefix("file:/")
+    if uri.startswith(("s3a://", "s3n://")):
+        uri = "s3" + uri[3:]
     return fs.FileSystem.from_uri(uri)
 
 
@@ -52,12 +57,13 @@ def _headers(first: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join([first, *(f"{k}: {v}" for k, v in fields.items())]).encode() + _END
 
 
-def _response(page_id: int, url: str, payload: bytes) -> bytes:
+def _response(page_id: int, url: str, date: str, payload: bytes) -> bytes:
     """A response record with ``payload`` as the body of an HTTP response."""
     http = _headers("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     fields = {
         "WARC-Type": "response",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http;msgtype=response",
@@ -96,8 +102,10 @@ def write_stream_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Returns ``(archive, position, page_id, digest)`` per record.  Null html is
     an empty payload, and a null url an empty one.  Line ends in a url, which
-    would end the header, are percent-encoded.
+    would end the header, are percent-encoded.  Rows that repeat a ``page_id``
+    are records of their own.  All records carry the time of the call as date.
     """
+    date = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, root = _open(folder)
@@ -109,7 +117,7 @@ def write_stream_archives(pages: DataFrame, folder: str) -> DataFrame:
                     archive, size = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = gzip.GzipFile(fileobj=place.open_output_stream(f"{root}/{archive}", compression=None), mode="wb", compresslevel=1)
                 payload = (html or "").encode()
-                record = _response(page_id, (url or "").replace("\r", "%0D").replace("\n", "%0A"), payload)
+                record = _response(page_id, (url or "").replace("\r", "%0D").replace("\n", "%0A"), date, payload)
                 out.write(record)
                 rows.append((archive, len(rows), page_id, payload_digest(payload)))
                 size += len(record)
@@ -143,6 +151,12 @@ def _stays(records: DataFrame) -> DataFrame:
     return records.join(repeated, "digest", "left").select("archive", "position", refers_to.alias("refers_to"))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt over tasks by ``archive``: they are few and tiny, but each archive behind them is much work."""
+    archives = rows.select("archive").distinct().count()
+    return rows.repartition(max(min(archives, _MOST_TASKS), 1), "archive")
+
+
 def normalise_archives(records: DataFrame, source: str, target: str) -> DataFrame:
     """Rewrite the archives of ``records`` from ``source`` to ``target``, a gzip member per record.
 
@@ -175,7 +189,7 @@ def normalise_archives(records: DataFrame, source: str, target: str) -> DataFram
                 offset += len(member)
         return pd.DataFrame({"archive": [archive]})
 
-    archives = _stays(records).groupBy("archive").applyInPandas(rewrite, "archive string")
+    archives = _spread(written(_stays(records), "record-types")).groupBy("archive").applyInPandas(rewrite, "archive string")
     return written(archives, "normalised-archives")
 
 
@@ -184,7 +198,11 @@ def _page_id(urn: str) -> int:
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` per record, each read at its offset."""
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` per record, each read at its offset.
+
+    The payload of a response is measured and hashed; one that differs from what
+    its headers say is an error.  A revisit has no payload, so its headers tell.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archive in (a for batch in batches for a in batch["archive"]):
@@ -198,21 +216,18 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     record = gzip.decompress(file.read(m["length"]))
                     head, _, block = record.partition(_END)
                     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
-                    http = block.partition(_END)[0].decode()
-                    rows.append(
-                        (
-                            _page_id(fields["WARC-Record-ID"]),
-                            int(http.rpartition("Content-Length: ")[2]),
-                            fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                            fields["WARC-Type"],
-                            _page_id(fields["WARC-Refers-To"]) if "WARC-Refers-To" in fields else None,
-                        )
-                    )
+                    http, _, payload = block.removesuffix(_END).partition(_END)
+                    size = int(http.decode().rpartition("Content-Length: ")[2])
+                    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+                    if fields["WARC-Type"] == "response" and (size, digest) != (len(payload), payload_digest(payload)):
+                        raise ValueError(f"damaged payload: {fields['WARC-Record-ID']} in {path}")
+                    refers_to = _page_id(fields["WARC-Refers-To"]) if "WARC-Refers-To" in fields else None
+                    rows.append((_page_id(fields["WARC-Record-ID"]), size, digest, fields["WARC-Type"], refers_to))
             names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
             yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return archives.mapInPandas(read, schema)
+    return _spread(archives).mapInPandas(read, schema)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

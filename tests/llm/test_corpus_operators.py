@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import json
 import random
 import string
 from collections import defaultdict
@@ -17,7 +19,7 @@ import corpus_pipeline
 from tallyloom.llm.copies import exact_copies
 from tallyloom.llm.mixture import mix, training_order
 from tallyloom.llm.near_copies import links, near_copies
-from tallyloom.llm.web_archive import archive_pages
+from tallyloom.llm.web_archive import archive_pages, normalise_archives, read_archives, write_stream_archives
 from tests.llm.support import ODD_TEXTS, documents
 from tests.llm.test_text_operators import WORDS
 
@@ -136,6 +138,27 @@ def test_archives_hold_every_page(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
     assert {tuple(r) for r in archive_pages(table).collect()} == expected
     assert archive_pages(table.where("page_id < 0")).count() == 0
+    twice = archive_pages(table.union(table)).groupBy("page_id", "record_type").count()
+    assert {r["count"] for r in twice.where("record_type = 'response'").collect()} == {1}
+    assert twice.agg(F.sum("count")).first()[0] == 2 * len(pages)
+
+
+def test_archives_are_dated_spread_and_checked(spark, tmp_path):
+    table = spark.range(64).selectExpr("id AS page_id", "'http://a.test/' || id AS url", "'page ' || id AS html").repartition(8)
+    records = write_stream_archives(table, f"file:{tmp_path}/streams")
+    archives = normalise_archives(records, f"file:{tmp_path}/streams", f"file:{tmp_path}/members")
+    read = read_archives(archives, f"file:{tmp_path}/members")
+    assert read.select(F.spark_partition_id()).distinct().count() > 2
+    path = next((tmp_path / "members").glob("*.warc.gz"))
+    content = gzip.decompress(path.read_bytes())
+    assert content.count(b"WARC-Date: 20") == content.count(b"WARC-Type")
+    # Damaged for this test: one letter of each payload, in a single member that the index names.
+    damaged = gzip.compress(content.split(b"WARC/1.1\r\n")[1].join([b"WARC/1.1\r\n", b""]).replace(b"\r\n\r\npage", b"\r\n\r\nPage"))
+    path.write_bytes(damaged)
+    index = path.with_name(path.name + ".index")
+    index.write_text(json.dumps({"id": "", "offset": 0, "length": len(damaged)}) + "\n")
+    with pytest.raises(Exception, match="damaged payload"):
+        read.collect()
 
 
 def test_pipeline_stages_hand_on_documents(spark, sf0001):
