@@ -4,8 +4,8 @@ A logistic regression over word pairs and single words says which family of
 licences a paragraph belongs to, if any.  It learns from the notices in
 ``licence_notices.json``, whole and with words lost or foreign words around
 them, against paragraphs of the corpus as the unknown class.  How sure it must
-be is calibrated on corpus paragraphs that it did not learn from.  A prediction
-counts only if the paragraph also holds most of one of the family's notices.
+be is calibrated on corpus paragraphs that it did not learn from.  Its family is
+confirmed if the paragraph also holds most of one of that family's notices.
 
 A document that holds too little of every notice to confirm a prediction is
 passed over after one look at its hashed words.
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from importlib.resources import files
 from itertools import groupby
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.features import word_hashes
 from tallyloom.llm.linear import Logistic, fit_logistic, sigmoid
+from tallyloom.llm.sampling import bounded_sample
 
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 MIN_OVERLAP = 0.6
+# A notice of a few words may name its family just before or after what it shares with others.
+_BESIDE = 1
 
 
 def notices() -> dict[str, list[str]]:
@@ -83,23 +87,24 @@ class LicenceModel:
     def judge(self, words: np.ndarray) -> Iterator[tuple[int, float, float, int, int]]:
         """``(family, probability, overlap, first, last)`` of each family with a confirmed notice in ``words``.
 
-        Only the run of words in which a notice is densest is classified, so
-        other text or another licence beside it doesn't hide it.
+        The runs of words in which notices are densest are classified one by
+        one, so other text or another licence beside them doesn't hide them.
+        The most likely family counts, whichever notice led to the run.
         """
-        pairs = _pairs(words)
-        for family, own in enumerate(self.templates):
-            found = []
-            for template in own:
-                if np.isin(template, pairs).mean() < MIN_OVERLAP:
-                    continue
-                first, last = _densest(np.isin(pairs, template))
-                overlap = float(np.isin(template, pairs[first:last]).mean())
-                p = float(self.probabilities(words[first : last + 1])[family])
-                if p >= self.threshold and overlap >= MIN_OVERLAP:
-                    found.append((overlap, p, first, last))
-            if found:
-                overlap, p, first, last = max(found)
-                yield family, p, overlap, first, last
+        pairs, runs = _pairs(words), set()
+        for template in (t for own in self.templates for t in own):
+            if np.isin(template, pairs).mean() >= MIN_OVERLAP:
+                runs.add(_densest(np.isin(pairs, template)))
+        found: dict[int, tuple[float, float, int, int]] = {}
+        for first, last in runs:
+            run = words[max(first - _BESIDE, 0) : last + 1 + _BESIDE]
+            p = self.probabilities(run)
+            family = int(p.argmax())
+            overlap = max(float(np.isin(t, _pairs(run)).mean()) for t in self.templates[family])
+            if p[family] >= self.threshold and overlap >= MIN_OVERLAP:
+                found[family] = max(found.get(family, (0.0, 0.0, 0, 0)), (overlap, float(p[family]), first, last))
+        for family, (overlap, p, first, last) in sorted(found.items()):
+            yield family, p, overlap, first, last
 
     @cached_property
     def shares(self) -> np.ndarray:
@@ -158,8 +163,38 @@ def _variants(notice: str, background: list[str], rng: np.random.Generator) -> I
         yield " ".join(around[:cut] + kept + around[cut:])
 
 
+def _paragraphs(text: str) -> list[str]:
+    """The runs of lines of ``text`` between blank ones."""
+    return ["\n".join(own) for blank, own in groupby(text.split("\n"), lambda x: not x.strip()) if not blank]
+
+
+def _other_paragraphs(docs: DataFrame, model: LicenceModel, bound: int) -> pd.DataFrame:
+    """``(opening, features)`` of about ``bound`` paragraphs that hold no notice, one each from anywhere in a document.
+
+    Paragraphs stay in the tasks; what comes back has a fixed size per paragraph.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                if own := _paragraphs(text):
+                    chosen = own[crc32(str(doc_id).encode()) % len(own)]
+                    words = word_hashes(chosen)
+                    if not shared.value.may_hold(words):
+                        opening = " ".join(w[:40] for w in chosen.split(maxsplit=12)[:12])
+                        rows.append((doc_id, opening, shared.value.features(words).astype("<f4").tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "opening", "features"])
+
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text", F.lit(0).alias("all"))
+    sample = bounded_sample(texts, "doc_id", "all", bound).drop("all")
+    found = sample.mapInPandas(describe, "doc_id long, opening string, features binary").toPandas()
+    return found.sort_values(["doc_id", "opening"]).drop(columns="doc_id")
+
+
 def train_licence_model(docs: DataFrame, paragraphs: int = 2000, false_share: float = 0.001) -> LicenceModel:
-    """Learn the notices against at most ``paragraphs`` paragraphs of ``docs``.
+    """Learn the notices against about ``paragraphs`` paragraphs of ``docs``.
 
     The threshold lets pass at most ``false_share`` of the paragraphs held back.
     """
@@ -168,19 +203,16 @@ def train_licence_model(docs: DataFrame, paragraphs: int = 2000, false_share: fl
     templates = tuple(tuple(_grams(n)[1] for n in known[f]) for f in families)
     grams = np.unique(np.concatenate([np.concatenate(_grams(n)) for own in known.values() for n in own]))
     blank = LicenceModel(families, grams, (), 1.0, templates)
-    lines = docs.where("text IS NOT NULL").select("doc_id", F.element_at(F.split("text", "\n"), -1).alias("line"))
-    rows = lines.orderBy(F.xxhash64(F.lit("paragraphs"), "doc_id"), "doc_id").limit(paragraphs).collect()
-    # Paragraphs that hold a notice are not examples of other text.
-    background = [r["line"][:2000] for r in rows if not np.isin(_grams(r["line"])[1], blank.pairs).any()]
-    rng = np.random.default_rng(11)
-    examples = [(v, k) for k, f in enumerate(families) for n in known[f] for v in _variants(n, background, rng)]
+    others = _other_paragraphs(docs, blank, paragraphs)
+    background = np.array([np.frombuffer(f, "<f4") for f in others["features"]], float).reshape(len(others), len(grams) + 1)
+    rng, openings = np.random.default_rng(11), others["opening"].tolist()
+    examples = [(v, k) for k, f in enumerate(families) for n in known[f] for v in _variants(n, openings, rng)]
     learned, held = background[::2], background[1::2]
-    x = np.array([blank.features(word_hashes(t)) for t in [*(v for v, _ in examples), *learned]])
+    x = np.concatenate([[blank.features(word_hashes(v)) for v, _ in examples], learned])
     y = np.array([*(k for _, k in examples), *[-1] * len(learned)])
     regressions = tuple(fit_logistic(x, (y == k).astype(float), penalty=1e-2) for k in range(len(families)))
-    model = LicenceModel(families, grams, regressions, 1.0, templates)
-    scores = [model.probabilities(word_hashes(t)).max() for t in held]
-    threshold = max(0.5, float(np.quantile(scores, 1 - false_share))) if scores else 0.5
+    scores = np.max([sigmoid(r.logit(held)) for r in regressions], axis=0)
+    threshold = max(0.5, float(np.quantile(scores, 1 - false_share))) if len(held) else 0.5
     return LicenceModel(families, grams, regressions, threshold, templates)
 
 

@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from tokenizers import Tokenizer
@@ -165,6 +166,20 @@ def test_wrapped_and_double_licence_notices(spark):
     }
 
 
+def test_the_classifier_decides_on_the_licence_family(spark):
+    rng = random.Random(3)
+    plain = documents(spark, [_prose(rng, "bb") for _ in range(80)])
+    model = train_licence_model(plain)
+    every = [(family, n) for family, own in notices().items() for n in own]
+    for family, n in every:
+        assert [f for _, _, f, _, _ in model.find(n)] == [family], n
+    # Without the regressions' say, the family would be wrong, and no notice may pass an impossible threshold.
+    blind = replace(model, regressions=model.regressions[:1] * len(model.families))
+    assert sum([f for _, _, f, _, _ in blind.find(n)] == [family] for family, n in every) < len(every) / 4
+    assert not any(list(replace(model, threshold=1.1).find(n)) for _, n in every)
+    assert find_licences(plain.where("doc_id < 0"), train_licence_model(plain.where("doc_id < 0"))).count() == 0
+
+
 @pytest.mark.parametrize("operator", [judge_documents, lambda d: encode_documents(d, read_tokenizer()), lambda d: score_quality(d, None)])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, ["a"]).where("doc_id < 0")).count() == 0
