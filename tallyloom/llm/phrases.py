@@ -41,6 +41,9 @@ _FOLD = bytes.maketrans(_UPPER, _LOWER)
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _KINDS = bytes(2 if b in _BREAKS else 1 if b in b" \t" else 0 for b in range(256))
 
+# Fingerprints are no longer than that tells phrases apart; what they mix up, the texts part again.
+_FINGERPRINT = np.uint64((1 << 48) - 1)
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -55,7 +58,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 def _mixed(polynomial: np.ndarray) -> np.ndarray:
     """Fingerprints whose every bit depends on the whole ``polynomial``."""
     h = (polynomial ^ (polynomial >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    return (h ^ (h >> np.uint64(32))) & _FINGERPRINT
 
 
 class Block:
