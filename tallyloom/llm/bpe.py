@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 _BATCH_CHARS = 1 << 20
-_TRIE_CHUNKS = 1 << 15
+_TRIE_CHUNKS = 1 << 13
 # Encoded chunks that are kept for later batches, as far as they were used lately.
-_KNOWN_CHUNKS = 1 << 18
+_KNOWN_CHUNKS = 1 << 17
 # Characters on which the Unicode versions of Python and of the tokenizers library agree.
 _LATIN = re.compile("[\x00-\u024f]*").fullmatch
 
