@@ -3,8 +3,8 @@
 Every run of a job writes to a new folder below the target, so a rerun replaces
 the result without deleting anything; :func:`newest_run` finds the folder of
 the last run.  There the typed result is a Parquet table (``table``) and the
-human-readable ``key<TAB>value`` lines are text in key order (``text``).  Jobs
-return the typed table as read back, so the result is computed once.  Jobs that
+human-readable ``key<TAB>value`` lines are text in key order (``text``), which
+visits, basket rules and the search index do without.  Jobs return the typed table as read back, so the result is computed once.  Jobs that
 set lines aside write them to ``rejected`` and report how many.
 
 Input is a Parquet table of raw lines by default (``line`` column, plus the
@@ -58,9 +58,9 @@ def read_input(spark: SparkSession, path: str, input_format: str = "parquet", sc
     raise ValueError(f"unknown input format {input_format!r}")
 
 
-def newest_run(spark: SparkSession, out: str) -> str | None:
-    """The folder of the last run below ``out`` that wrote its text."""
-    return session.newest_run(spark, out, "text")
+def newest_run(spark: SparkSession, out: str, last: str = "text") -> str | None:
+    """The folder of the last run below ``out`` that wrote its text, or ``last="table"`` for jobs without text."""
+    return session.newest_run(spark, out, last)
 
 
 def _save(spark: SparkSession, result: DataFrame, out: str) -> DataFrame:
