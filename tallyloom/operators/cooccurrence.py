@@ -9,8 +9,8 @@ Two physical forms produce neighbor events:
 
 * **Rows holding a whole sequence** (a basket line, a text line): the
   neighborhood is cut out of the array in the row with ``slice`` and
-  ``array_position``.  No shuffle is needed; the work per row is bounded by the
-  row's own length.
+  ``array_position``.  No shuffle is needed, except for sequences too long for
+  one task, whose positions are dealt to several.
 * **Sequences spread over many rows** (a user's events, a conversation's
   turns), which may be arbitrarily long: a position j with item y is a
   neighbor of exactly one occurrence of x, the last x before j, and only when
@@ -26,12 +26,18 @@ most one row per distinct (item, neighbor).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import split_items
+from tallyloom.operators.numbering import dense_ids
+from tallyloom.session import cut_lineage
+
+# Items of the longest sequence that one task expands alone, into at most half its square of pairs.
+LONG_SEQUENCE = 2000
 
 
 def item_sequences(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
@@ -39,10 +45,32 @@ def item_sequences(lines: DataFrame, id_col: str = "line_id", line_col: str = "l
     return lines.select(F.col(id_col), split_items(F.col(line_col)).alias("items"))
 
 
+def _positions(seqs: DataFrame, keep: Sequence[str], items_col: str) -> DataFrame:
+    """One row per position, ``(_items, pos, item)``; those of a long sequence are dealt to several tasks.
+
+    A sequence of n items makes up to n * n / 2 pairs.  Where that is more than
+    one task should make, the positions are cut into blocks, and each block
+    takes a copy of the sequence to a task of its own.  Short sequences stay in
+    the task that read them, so the input is read once for each kind.
+    """
+    rows = seqs.select(*keep, F.col(items_col).alias("_items"))
+    size = F.size("_items")
+    short = rows.where(size <= LONG_SEQUENCE).select(*keep, "_items", F.posexplode("_items").alias("pos", "item"))
+    step = F.greatest(F.lit(1), F.floor(F.lit(LONG_SEQUENCE**2) / size)).cast("int")
+    blocks = (
+        rows.where(size > LONG_SEQUENCE)
+        .select("*", F.xxhash64("_items").alias("_hash"), step.alias("_step"))
+        .select("*", F.explode(F.sequence(F.lit(0), size - 1, F.col("_step"))).alias("_from"))
+        .repartition(int(seqs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_hash", "_from")
+    )
+    block = F.slice("_items", F.col("_from") + 1, F.col("_step"))
+    long = blocks.select(*keep, "_items", "_from", F.posexplode(block).alias("k", "item"))
+    return short.unionByName(long.select(*keep, "_items", (F.col("_from") + F.col("k")).alias("pos"), "item"))
+
+
 def _occurrences(seqs: DataFrame, keep: Sequence[str], items_col: str) -> DataFrame:
     """One row per occurrence with its neighborhood array, occurrences without neighbors kept."""
-    items = F.col(items_col)
-    occ = seqs.select(*keep, items.alias("_items"), F.posexplode(items).alias("pos", "item"))
+    occ = _positions(seqs, keep, items_col)
     tail = F.slice(F.col("_items"), F.col("pos") + 2, F.size(F.col("_items")))
     occ = occ.select(*keep, "pos", "item", tail.alias("_tail"))
     stop = F.array_position(F.col("_tail"), F.col("item"))
@@ -202,34 +230,32 @@ def top_neighbors(rel: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("item", "rank", "neighbor", "n", "total", "freq")
 
 
-def two_step_frequencies(rel: DataFrame, rows_per_side: int = 2000) -> DataFrame:
+def two_step_frequencies(rel: DataFrame, products_per_cell: int = 2_000_000) -> DataFrame:
     """``(item, target, prob2)``: sum over y of P(x, y) * P(y, z), for every reachable z.
 
-    The join on the intermediate item y makes in(y) * out(y) products.  An item
-    with more than ``rows_per_side`` rows on a side is split into a grid: its
-    inbound rows by a hash of x, its outbound rows by a hash of z, each copied
-    to the cells of its row or column.  So no task makes more than about
-    ``rows_per_side`` squared products of one item, and the copies stay a small
-    fraction of the products.
+    This is a sparse matrix product, with in(y) * out(y) products for each item
+    y.  The result is cut into a square grid of cells by the numbers of x and
+    z.  The rows of P go to every cell of their grid row, and its columns to every
+    cell of their grid column.  So a cell adds up its products where it makes
+    them, and only copies of P are shuffled, never products.
     """
-    first = rel.select(F.col("item").alias("x"), F.col("neighbor").alias("y"), F.col("freq").alias("p1"))
-    second = rel.select(F.col("item").alias("y"), F.col("neighbor").alias("z"), F.col("freq").alias("p2"))
-    parts = [
-        side.groupBy("y").agg(F.ceil(F.count(F.lit(1)) / rows_per_side).cast("int").alias(name))
-        for side, name in ((first, "ins"), (second, "outs"))
-    ]
-    hot = parts[0].join(parts[1], "y").where((F.col("ins") > 1) | (F.col("outs") > 1))
-    ins, outs = F.coalesce("ins", F.lit(1)), F.coalesce("outs", F.lit(1))
-    first = first.join(hot, "y", "left").select(
-        "x", "y", "p1", F.pmod(F.xxhash64("x"), ins).cast("int").alias("a"), F.explode(F.sequence(F.lit(0), outs - 1)).alias("b")
-    )
-    second = second.join(hot, "y", "left").select(
-        "y", "z", "p2", F.pmod(F.xxhash64("z"), outs).cast("int").alias("b"), F.explode(F.sequence(F.lit(0), ins - 1)).alias("a")
-    )
-    steps = first.join(second, ["y", "a", "b"])
-    return steps.groupBy(F.col("x").alias("item"), F.col("z").alias("target")).agg(
-        F.sum(F.col("p1") * F.col("p2")).alias("prob2")
+    rel = cut_lineage(rel.select("item", "neighbor", "freq"))
+    names = rel.select(F.col("item").alias("name")).unionByName(rel.select(F.col("neighbor").alias("name")))
+    ids = cut_lineage(dense_ids(names, "name"))
+    x, y = ids.toDF("item", "x"), ids.toDF("neighbor", "y")
+    p = cut_lineage(rel.join(x, "item").join(y, "neighbor").select("x", "y", "freq"))
+    ins, outs = p.groupBy("y").agg(F.count(F.lit(1)).alias("a")), p.groupBy("x").agg(F.count(F.lit(1)).alias("b"))
+    products = ins.join(outs.withColumnRenamed("x", "y"), "y").agg(F.sum(F.col("a").cast("double") * F.col("b"))).first()[0] or 0
+    side = max(1, math.ceil(math.sqrt(products / products_per_cell)))
+    every = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    first = p.select("x", "y", F.col("freq").alias("p1"), F.pmod("x", F.lit(side)).cast("int").alias("row"), every.alias("col"))
+    second = p.select(
+        F.col("x").alias("y"), F.col("y").alias("z"), F.col("freq").alias("p2"), F.pmod("y", F.lit(side)).cast("int").alias("col"), every.alias("row")
     )
+    first, second = [s.repartition(side * side, "row", "col") for s in (first, second)]
+    steps = first.join(second, ["row", "col", "y"])
+    sums = steps.groupBy("row", "col", "x", "z").agg(F.sum(F.col("p1") * F.col("p2")).alias("prob2"))
+    return sums.join(x, "x").join(ids.toDF("target", "z"), "z").select("item", "target", "prob2")
 
 
 def lines_of_texts(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:

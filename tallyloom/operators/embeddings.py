@@ -18,26 +18,10 @@ bucket, so a proven small broadcast).
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Buckets used to number the vocabulary; the offset table has this many rows.
-ID_BUCKETS = 1024
-
-
-def dense_ids(values: DataFrame, col: str) -> DataFrame:
-    """``(col, id)``: each distinct non-null value with an integer id in ``0..V-1``, the same on every run."""
-    distinct = values.where(F.col(col).isNotNull()).select(col).distinct()
-    bucketed = distinct.withColumn("_b", F.pmod(F.xxhash64(F.col(col)), F.lit(ID_BUCKETS)).cast("int"))
-    numbered = bucketed.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_b").orderBy(F.col(col))) - 1
-    )
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: a running sum over at most ID_BUCKETS rows.
-    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_o"))
-    ids = numbered.join(F.broadcast(offsets), "_b").select(col, (F.col("_o") + F.col("_r")).alias("id"))
-    return ids
-
+from tallyloom.operators.numbering import dense_ids
 
 def item_vectors(
     counts: DataFrame,

@@ -14,30 +14,18 @@ keeping anything on a machine-local disk.
   of the component size, not with its diameter.
 * :func:`damped_chain_ranks` is the power iteration of a damped Markov chain
   (the PageRank recurrence), with the mass of nodes without successors spread
-  evenly over all nodes.
+  evenly over all nodes.  Every few rounds the vectors of the last rounds are
+  combined so that their remaining changes cancel (reduced rank extrapolation),
+  which takes far fewer rounds than the plain iteration.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import checkpoint_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Write one round's state to the checkpoint folder and continue from the written copy.
-
-    Every round reads the previous round more than once, so a round that is
-    only cached could be recomputed many times over after an eviction; an
-    eager checkpoint computes it exactly once and bounds the lineage to a
-    single round.  The round is cached while it is written, so the write
-    reads the computed rows instead of computing the round a second time.
-    """
-    cached = df.persist()
-    written = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return written
+from tallyloom.session import cut_lineage
 
 
 def undirected_edges(pairs: DataFrame, a: str = "item", b: str = "neighbor") -> DataFrame:
@@ -74,10 +62,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     The loop stops when a round leaves the edge set unchanged; it fails rather
     than return a partial answer if that takes more than ``max_rounds``.
     """
-    checkpoint_root(edges.sparkSession)
-    e = _cut(edges)
+    e = cut_lineage(edges)
     for _ in range(max_rounds):
-        nxt = _cut(_small_star(_large_star(e)))
+        nxt = cut_lineage(_small_star(_large_star(e)))
         # Both edge tables are sets, so they are equal when a full outer join
         # on the whole edge leaves no row unmatched.
         left = nxt.withColumn("_new", F.lit(True))
@@ -103,6 +90,7 @@ def damped_chain_ranks(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_rounds: int = 1000,
+    depth: int = 5,
 ) -> DataFrame:
     """``(node, rank)``: the stationary distribution of a damped chain over ``(item, neighbor, freq)``.
 
@@ -117,29 +105,43 @@ def damped_chain_ranks(
     successors; ``y`` is normalized once at the end.  After each round the L1
     change is read; the loop stops when it is below ``tolerance`` times the
     vector's mass, and fails rather than stop early after ``max_rounds``.
+
+    After every ``depth`` rounds the iteration goes on from a weighted sum of
+    their vectors.  The driver reads only the products of their changes, a
+    matrix of ``depth`` rows, to find the weights.
     """
-    spark = transitions.sparkSession
-    checkpoint_root(spark)
-    p = _cut(transitions.select("item", "neighbor", F.col("freq").cast("double").alias("p")))
-    nodes = _cut(
+    p = cut_lineage(transitions.select("item", "neighbor", F.col("freq").cast("double").alias("p")))
+    nodes = cut_lineage(
         p.select(F.col("item").alias("node")).unionByName(p.select(F.col("neighbor").alias("node"))).distinct()
     )
     n_nodes = nodes.count()
     if n_nodes == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n_nodes
-    y = nodes.select("node", F.lit(1.0 / n_nodes).alias("y"))
+    # ``ys`` holds the vectors since the last extrapolation, oldest first.
+    state = nodes.select("node", F.array(F.lit(1.0 / n_nodes)).alias("ys"))
+    held = 0
     for _ in range(max_rounds):
-        flows = y.select(F.col("node").alias("item"), "y").join(p, "item")
+        flows = state.select(F.col("node").alias("item"), F.element_at("ys", -1).alias("y")).join(p, "item")
         inflow = flows.groupBy(F.col("neighbor").alias("node")).agg(F.sum(F.col("y") * F.col("p")).alias("c"))
-        nxt = y.join(inflow, "node", "left").select(
-            "node",
-            (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("y"),
-            F.col("y").alias("previous"),
-        )
-        nxt = _cut(nxt)
-        y = nxt.drop("previous")
-        change, mass = nxt.agg(F.sum(F.abs(F.col("y") - F.col("previous"))), F.sum("y")).first()
+        y = F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
+        state = cut_lineage(state.join(inflow, "node", "left").select("node", F.concat("ys", F.array(y)).alias("ys")))
+        held += 1
+        changes = [F.col("ys")[i + 1] - F.col("ys")[i] for i in range(held)]
+        products = [F.sum(a * b) for a in changes for b in changes] if held == depth else []
+        change, mass, *products = state.agg(F.sum(F.abs(changes[-1])), F.sum(F.element_at("ys", -1)), *products).first()
         if change < tolerance * mass:
-            return y.select("node", (F.col("y") / F.lit(mass)).alias("rank"))
+            return state.select("node", (F.element_at("ys", -1) / F.lit(mass)).alias("rank"))
+        if held == depth:
+            weights = _cancelling_weights(np.array(products).reshape(depth, depth))
+            combined = sum(F.lit(w) * F.col("ys")[i + 1] for i, w in enumerate(weights))
+            state, held = state.select("node", F.array(combined).alias("ys")), 0
     raise RuntimeError(f"chain ranks did not settle in {max_rounds} rounds")
+
+
+def _cancelling_weights(products: np.ndarray) -> list[float]:
+    """Weights with sum 1 for which the weighted sum of changes is smallest, from the changes' inner products."""
+    n = len(products)
+    # The small diagonal keeps nearly parallel changes from making the system singular.
+    weights = np.linalg.solve(products / np.trace(products) + 1e-14 * np.eye(n), np.ones(n))
+    return (weights / weights.sum()).tolist()

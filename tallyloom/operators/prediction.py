@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.numbering import ranked_within
+
 # Buckets of the hash split; the held-out share is resolved to 1/10000.
 SPLIT_BUCKETS = 10_000
 
@@ -28,8 +30,8 @@ def held_out(id_col: str, share: float, seed: int = 17) -> Column:
 
 def neighbor_ranking(counts: DataFrame) -> DataFrame:
     """``(item, neighbor, rank)``: each item's neighbors by count descending, ties by neighbor bytes."""
-    w = Window.partitionBy("item").orderBy(F.col("n").desc(), F.col("neighbor").asc())
-    return counts.select("item", "neighbor", F.row_number().over(w).alias("rank"))
+    ranked = ranked_within(counts, "item", [F.col("n").desc(), F.col("neighbor").asc()])
+    return ranked.select("item", "neighbor", "rank")
 
 
 def ranking_scores(ranking: DataFrame, held_out_counts: DataFrame, ks: Sequence[int] = (1, 3, 10)) -> DataFrame:

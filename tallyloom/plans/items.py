@@ -126,10 +126,12 @@ def documents_word_pair_frequencies(spark: SparkSession, tables_dir: str, tasks:
 
     A line of n words makes up to n * n / 2 pairs, so a file split of long lines
     makes far more than one task can count in memory.  The lines are therefore
-    dealt to ``tasks`` tasks, by default four for each core of the cluster.
+    dealt to ``tasks`` tasks, by default four for each core of the cluster, and
+    never to fewer than the input has splits.
     """
     lines = C.lines_of_texts(read_table(spark, tables_dir, "documents"))
-    lines = lines.repartition(tasks or 4 * spark.sparkContext.defaultParallelism)
+    tasks = max(tasks or 4 * spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
+    lines = lines.repartition(tasks)
     return C.relative_frequencies(C.pair_counts(C.events_from_lines(lines)))
 
 
