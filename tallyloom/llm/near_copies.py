@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.tables import WORD, ascii_lower, small_side, written
 from tallyloom.operators.graphs import connected_components
+from tallyloom.session import shuffled
 
 MAX_BITS = 2
 CROWDED = 64
@@ -103,7 +104,7 @@ def links(fps: DataFrame) -> DataFrame:
     crowded = small_side(crowded)
     sparse = points.join(crowded, "cell", "left_anti")
     a, b = sparse.withColumnRenamed("fp", "lo"), sparse.withColumnRenamed("fp", "hi")
-    near = a.join(b, "cell").where(
+    near = a.join(shuffled(b), "cell").where(
         (F.col("lo") < F.col("hi")) & (F.bit_count(F.col("lo").bitwiseXOR(F.col("hi"))) <= MAX_BITS)
     )
     dense = points.join(crowded, "cell", "left_semi").select("fp").distinct()
@@ -112,7 +113,7 @@ def links(fps: DataFrame) -> DataFrame:
         "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("cell")
     )
     smallest = finest.groupBy("cell").agg(F.min("fp").alias("lo"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    hubs = finest.join(smallest, "cell").where("fp != lo").select(F.col("fp").alias("hi"), "lo")
+    hubs = finest.join(shuffled(smallest), "cell").where("fp != lo").select(F.col("fp").alias("hi"), "lo")
     return near.select("hi", "lo").unionByName(hubs).distinct()
 
 
@@ -127,7 +128,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     rows = written(fingerprints(docs, shingle_words), "fingerprints")
     groups = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     components = connected_components(links(groups.select("fp"))).select(F.col("node").alias("fp"), "component")
-    members = written(groups.join(components, "fp", "left").withColumn("component", F.coalesce("component", "fp")), "members")
+    members = written(groups.join(shuffled(components), "fp", "left").withColumn("component", F.coalesce("component", "fp")), "members")
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = written(members.join(smallest, "component").select("fp", "component_id"), "labels")
-    return rows.join(labels, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    labels = written(members.join(shuffled(smallest), "component").select("fp", "component_id"), "labels")
+    return rows.join(shuffled(labels), "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")

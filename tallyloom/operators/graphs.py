@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import cut_lineage
+from tallyloom.session import cut_lineage, shuffled
 
 
 def undirected_edges(pairs: DataFrame, a: str = "item", b: str = "neighbor") -> DataFrame:
@@ -42,14 +42,14 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("lo").alias("a"), F.col("hi").alias("b"))
     )
     smallest = sym.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    larger = sym.where(F.col("b") > F.col("a")).join(smallest, "a")
+    larger = sym.where(F.col("b") > F.col("a")).join(shuffled(smallest), "a")
     return larger.select(F.col("b").alias("hi"), F.col("m").alias("lo")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbors to the smallest of those neighbors."""
     smallest = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    linked = e.join(smallest, "hi")
+    linked = e.join(shuffled(smallest), "hi")
     moved = linked.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     own = smallest.select("hi", F.col("m").alias("lo"))
     return moved.unionByName(own).distinct()
@@ -82,7 +82,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     roots = e.select(F.col("lo").alias("node")).distinct().select("node", F.col("node").alias("component"))
     labelled = members.unionByName(roots)
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("node", "component", "component_size")
+    return labelled.join(shuffled(sizes), "component").select("node", "component", "component_size")
 
 
 def damped_chain_ranks(
