@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import split_items
 from tallyloom.operators.numbering import dense_ids
-from tallyloom.session import cut_lineage
+from tallyloom.operators.products import cell_product
+from tallyloom.session import written
 
 # Items of the longest sequence that one task expands alone, into at most half its square of pairs.
 LONG_SEQUENCE = 2000
@@ -230,32 +231,35 @@ def top_neighbors(rel: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("item", "rank", "neighbor", "n", "total", "freq")
 
 
-def two_step_frequencies(rel: DataFrame, products_per_cell: int = 2_000_000) -> DataFrame:
+def two_step_frequencies(rel: DataFrame, pairs_per_side: int = 2_000_000) -> DataFrame:
     """``(item, target, prob2)``: sum over y of P(x, y) * P(y, z), for every reachable z.
 
-    This is a sparse matrix product, with in(y) * out(y) products for each item
-    y.  The result is cut into a square grid of cells by the numbers of x and
-    z.  The rows of P go to every cell of their grid row, and its columns to every
-    cell of their grid column.  So a cell adds up its products where it makes
-    them, and only copies of P are shuffled, never products.
+    ``rel`` holds P as ``(item, neighbor, freq)``.  A cell takes about
+    ``pairs_per_side`` pairs for its rows and as many for its columns, or fewer
+    if there would be fewer cells than the cluster has cores.
     """
-    rel = cut_lineage(rel.select("item", "neighbor", "freq"))
+    spark = rel.sparkSession
+    rel = written(rel.select("item", "neighbor", "freq"), "one-step")
     names = rel.select(F.col("item").alias("name")).unionByName(rel.select(F.col("neighbor").alias("name")))
-    ids = cut_lineage(dense_ids(names, "name"))
-    x, y = ids.toDF("item", "x"), ids.toDF("neighbor", "y")
-    p = cut_lineage(rel.join(x, "item").join(y, "neighbor").select("x", "y", "freq"))
-    ins, outs = p.groupBy("y").agg(F.count(F.lit(1)).alias("a")), p.groupBy("x").agg(F.count(F.lit(1)).alias("b"))
-    products = ins.join(outs.withColumnRenamed("x", "y"), "y").agg(F.sum(F.col("a").cast("double") * F.col("b"))).first()[0] or 0
-    side = max(1, math.ceil(math.sqrt(products / products_per_cell)))
-    every = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
-    first = p.select("x", "y", F.col("freq").alias("p1"), F.pmod("x", F.lit(side)).cast("int").alias("row"), every.alias("col"))
-    second = p.select(
-        F.col("x").alias("y"), F.col("y").alias("z"), F.col("freq").alias("p2"), F.pmod("y", F.lit(side)).cast("int").alias("col"), every.alias("row")
+    ids = written(dense_ids(names, "name").select("name", F.col("id").cast("int").alias("id")), "item-numbers")
+    side = max(math.ceil(rel.count() / pairs_per_side), math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism)))
+    part = F.pmod("id", F.lit(side))
+    numbered = rel.join(ids.toDF("item", "id"), "item").join(ids.toDF("neighbor", "other"), "neighbor")
+    rows = numbered.groupBy("id", F.pmod("other", F.lit(side)).alias("part")).agg(
+        F.collect_list("other").alias("others"), F.collect_list("freq").alias("freqs")
     )
-    first, second = [s.repartition(side * side, "row", "col") for s in (first, second)]
-    steps = first.join(second, ["row", "col", "y"])
-    sums = steps.groupBy("row", "col", "x", "z").agg(F.sum(F.col("p1") * F.col("p2")).alias("prob2"))
-    return sums.join(x, "x").join(ids.toDF("target", "z"), "z").select("item", "target", "prob2")
+    rows = written(rows, "one-step-rows").withColumn("name", F.lit(None).cast("string"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    columns = ["id", "others", "freqs", "name"]
+    first = rows.select(F.lit("first").alias("kind"), part.alias("row"), every.alias("col"), *columns)
+    second = rows.select(F.lit("second").alias("kind"), every.alias("row"), F.col("part").alias("col"), *columns)
+    unnamed = [F.lit(None).cast(t).alias(c) for c, t in (("others", "array<int>"), ("freqs", "array<double>"))]
+    own = ids.select("id", *unnamed, "name")
+    by_row = own.select(F.lit("name").alias("kind"), part.alias("row"), every.alias("col"), *columns)
+    by_col = own.select(F.lit("name").alias("kind"), every.alias("row"), part.alias("col"), *columns)
+    cells = first.unionByName(second).unionByName(by_row).unionByName(by_col.where("row != col"))
+    dealt = cells.repartition(2 * side * side, "row", "col")
+    return dealt.groupBy("row", "col").applyInArrow(cell_product, "item string, target string, prob2 double")
 
 
 def lines_of_texts(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:

@@ -66,6 +66,15 @@ def test_two_steps_do_not_depend_on_the_grid(spark):
     assert C.two_step_frequencies(rel.limit(0)).count() == 0
 
 
+def test_two_steps_shuffle_no_products(spark):
+    """What a cell adds up and names is the result: it is neither shuffled nor joined again."""
+    rel = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 0.5), ("b", "a", 0.5)], "item string, neighbor string, freq double")
+    steps = C.two_step_frequencies(rel)
+    after, cells, _ = steps._jdf.queryExecution().executedPlan().toString().partition("FlatMapGroupsInArrow")
+    assert cells and "Exchange" not in after and "Join" not in after
+    assert_same_rows(steps.collect(), [("a", "c", 0.5), ("a", "a", 0.5), ("b", "b", 0.5)])
+
+
 def test_chain_ranks_settle_in_few_rounds(spark):
     # Two groups of items that are hardly linked settle slowly; "end" has no successor.
     rng = random.Random(6)
