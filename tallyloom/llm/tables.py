@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import new_work_dir
+from tallyloom.session import shuffled, written
 
 # What separates words: a space, and the control characters from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,13 +24,6 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once under the shared checkpoint folder, and read back from there."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def place() -> Column:
     """The file and row that hold a row of a :func:`file_backed` frame."""
     return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
@@ -59,8 +52,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unmarked for a shuffled join.
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else for a shuffled join.
 
     For narrow rows that are already written, so that counting them is cheap.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else shuffled(df)
