@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.numbering import dense_ids
+from tallyloom.session import written
 
 def item_vectors(
     counts: DataFrame,
@@ -36,8 +37,10 @@ def item_vectors(
     An item that never follows another has a null follower vector, and one
     that is never followed has a null leader vector.
     """
+    # Both are read several times, and cost far more to make than to read.
+    counts = written(counts.select("item", "neighbor", "n"), "pair-counts")
     names = counts.select(F.col("item").alias("name")).unionByName(counts.select(F.col("neighbor").alias("name")))
-    ids = dense_ids(names, "name")
+    ids = written(dense_ids(names, "name"), "item-numbers")
     src = ids.select(F.col("name").alias("item"), F.col("id").cast("int").alias("src"))
     dst = ids.select(F.col("name").alias("neighbor"), F.col("id").cast("int").alias("dst"))
     ratings = counts.join(src, "item").join(dst, "neighbor").select(

@@ -39,3 +39,16 @@ def test_shared_predecessors_give_close_followers(spark):
     # Items that never follow anything have no follower vector, and vice versa.
     assert vecs["a1"].follower_vector is None and vecs["a1"].leader_vector is not None
     assert vecs["p"].leader_vector is None
+
+
+def test_pair_counts_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        made.add(1)
+        return row
+
+    pairs = spark.sparkContext.parallelize([("a", "b", 2), ("b", "c", 1), ("a", "c", 3)], 1).map(seen)
+    vectors = V.item_vectors(spark.createDataFrame(pairs, "item string, neighbor string, n bigint"), dim=2, iterations=1)
+    assert vectors.count() == 3
+    assert made.value == 3
