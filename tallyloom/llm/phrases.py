@@ -7,23 +7,31 @@ its values (Rabin and Karp).
 A phrase can only be frequent if all of its parts are.  Phrases are therefore
 counted in rounds: single words, then pairs of frequent words, then longer runs
 of frequent pairs.  A round sends each task's distinct fingerprints and their
-counts through a shuffle, and returns the frequent ones as a bit map of fixed
-size.  A bit may stand for several phrases, which lets some rare ones through but
-never loses one.
-
-The last round reads the texts again and keeps only what the bit maps let
-through.  There a fingerprint points to one of its occurrences in the block of
-text at hand.  All others are compared with it word by word, so that phrases
-that share a fingerprint are told apart, and counts go by the phrase itself.
+counts through a shuffle.  It keeps the frequent ones with their counts and the
+first part of the texts that has them, and gives the next round a bit map of
+fixed size.  A bit may stand for several phrases, which lets some rare ones
+through but never loses one.
+
+The last round reads the texts again for the words behind the frequent
+fingerprints.  Each phrase is returned from the first part that has it, not from
+every part, so that the rows grow with the phrases alone.  Fingerprints that
+turn out to stand for several phrases, or that their part no longer has, are
+counted once more by the phrase itself: in a block of text all occurrences are
+compared word by word.  Phrases that agree in all 64 bits and never meet in such
+a part would be added up; with a billion phrases, a million of them frequent, the
+odds of one such pair are about 1 in 18,000.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +49,8 @@ _FOLD = bytes.maketrans(_UPPER, _LOWER)
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _KINDS = bytes(2 if b in _BREAKS else 1 if b in b" \t" else 0 for b in range(256))
 
-# Fingerprints are no longer than that tells phrases apart; what they mix up, the texts part again.
-_FINGERPRINT = np.uint64((1 << 48) - 1)
+# Sets the places of one fingerprint in different parts of the texts apart.
+_PART_STEP = 0x9E3779
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -58,7 +66,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 def _mixed(polynomial: np.ndarray) -> np.ndarray:
     """Fingerprints whose every bit depends on the whole ``polynomial``."""
     h = (polynomial ^ (polynomial >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (h ^ (h >> np.uint64(32))) & _FINGERPRINT
+    return h ^ (h >> np.uint64(32))
 
 
 class Block:
@@ -80,7 +88,11 @@ class Block:
         self._ends = np.cumsum(ends - starts + 1) - 1
         self._starts = self._ends - (ends - starts)
         self._seed = np.uint64(seed)
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self._data * powers[0][: len(self._data)])])
+        # Letters also weigh by their place in the word: plain polynomials mix up some long words of two letters.
+        sizes = ends - starts + 1
+        weights = _mixed(np.arange(1, sizes.max(initial=0) + 1, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
+        letters = self._data * weights[np.arange(len(self._data)) - np.repeat(self._starts, sizes)]
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * powers[0][: len(self._data)])])
         self._back = powers[1][self._starts]
 
     def fingerprints(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,22 +115,31 @@ class Block:
         """The phrase of ``n`` words from word ``first`` on, with single spaces between."""
         return self._data[self._starts[first] : self._ends[first + n - 1]].tobytes()
 
-    def counts(self, chosen: dict[int, np.ndarray]) -> Counter[tuple[bytes, int]]:
-        """Occurrences of each phrase, given where those of each length that count start and their fingerprints."""
+    def counts(self, chosen: dict[int, tuple[np.ndarray, np.ndarray]]) -> Counter[tuple[bytes, int, int]]:
+        """Occurrences of each ``(phrase, words, fingerprint)``.
+
+        ``chosen`` has, for each length, the first words of those that count and their fingerprints.
+        """
         codes, out = self._codes(), Counter()
         for n, (at, fps) in chosen.items():
-            _, points, group, sizes = np.unique(fps, return_index=True, return_inverse=True, return_counts=True)
+            distinct, points, group, sizes = np.unique(fps, return_index=True, return_inverse=True, return_counts=True)
             shown = at[points][group]
             same = np.ones(len(at), bool)
             for k in range(n):
                 same &= codes[at + k] == codes[shown + k]
             sizes = sizes - np.bincount(group[~same], minlength=len(sizes))
-            out.update({(self.text(i, n), n): size for i, size in zip(at[points].tolist(), sizes.tolist())})
-            for i in at[~same].tolist():
-                out[self.text(i, n), n] += 1
+            out.update({(self.text(i, n), n, fp): size for i, fp, size in zip(at[points].tolist(), distinct.tolist(), sizes.tolist())})
+            for i, fp in zip(at[~same].tolist(), fps[~same].tolist()):
+                out[self.text(i, n), n, fp] += 1
         return out
 
 
+def _marked(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the bit of each place is set; places go by their last ``MAP_BITS`` bits."""
+    places = places & np.uint64((1 << MAP_BITS) - 1)
+    return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 class _Maps:
     """Which fingerprints may be frequent, by the number of words: 1, 2, or more."""
 
@@ -126,8 +147,7 @@ class _Maps:
         self._maps = [np.frombuffer(m, np.uint8) for m in maps]
 
     def frequent(self, fps: np.ndarray, n: int) -> np.ndarray:
-        places = fps & np.uint64((1 << MAP_BITS) - 1)
-        return (self._maps[min(n, 3) - 1][places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return _marked(self._maps[min(n, 3) - 1], fps)
 
     def candidates(self, block: Block, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """``(n, first words, fingerprints)`` of the phrases whose parts are all frequent, one round beyond the maps."""
@@ -156,7 +176,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Block]]:
         texts, sizes[lang] = waiting.pop(lang), 0
         if (size := sum(map(len, texts)) + len(texts) + 1) > len(powers[0]):
             powers = _powers(_BASE, size), _powers(_INVERSE, size)
-        seed = int.from_bytes(lang.encode()[:8].ljust(8, b"\0"), "little") * 0x2545F4914F6CDD1D % (1 << 64)
+        seed = int.from_bytes(blake2b(lang.encode(), digest_size=8).digest())
         return lang, Block(texts, seed, powers)
 
     for batch in batches:
@@ -183,16 +203,17 @@ def _parts(text: bytes) -> Iterator[bytes]:
 
 
 def _fingerprint_counts(docs: DataFrame, lengths: range, maps: list[bytes]) -> DataFrame:
-    """``(fp, n)``: how often each phrase of ``lengths`` words occurs in a part of the texts."""
+    """``(fp, n, part)``: how often each phrase of ``lengths`` words occurs in a part of the texts."""
     shared = docs.sparkSession.sparkContext.broadcast(maps)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Maps(shared.value)
+        known, part = _Maps(shared.value), TaskContext.get().partitionId()
         held, size = [], 0
 
         def passed_on() -> pa.RecordBatch:
             fps, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(fps.view(np.int64)), pa.array(n)], ["fp", "n"])
+            parts = np.full(len(fps), part, np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(fps.view(np.int64)), pa.array(n), pa.array(parts)], ["fp", "n", "part"])
 
         for _, block in _blocks(batches):
             for n, _, fps in known.candidates(block, lengths[-1]):
@@ -205,61 +226,95 @@ def _fingerprint_counts(docs: DataFrame, lengths: range, maps: list[bytes]) -> D
         if held:
             yield passed_on()
 
-    return docs.mapInArrow(count, "fp long, n long")
+    return docs.mapInArrow(count, "fp long, n long, part int")
 
 
-def _frequent_map(counts: DataFrame, least: int) -> bytes:
-    """A bit per place that a fingerprint with a count of at least ``least`` falls on; always of the same size."""
-    frequent = counts.groupBy("fp").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.col("fp").bitwiseAND(F.lit((1 << MAP_BITS) - 1))
-    parts = frequent.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))))
+def _bit_map(fingerprints: DataFrame, place: Column) -> bytes:
+    """A bit per ``place`` that one of the ``fingerprints`` falls on; always of the same size."""
+    place = place.bitwiseAND(F.lit((1 << MAP_BITS) - 1))
+    parts = fingerprints.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))))
     bits = bytearray(1 << (MAP_BITS - 3))
     for part, own in parts.collect():  # at most 2 ** (MAP_BITS - 15) rows of 4 KB
         bits[part << 12 : (part + 1) << 12] = own
     return bytes(bits)
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST) -> DataFrame:
-    """``(lang, phrase, words, n)``: phrases of up to ``longest`` words that occur at least ``least`` times.
+def _home_map(fingerprints: DataFrame, part: Column) -> bytes:
+    """Marks each of the ``fingerprints`` as wanted from ``part`` of the texts."""
+    return _bit_map(fingerprints, F.shiftright("fp", 20).bitwiseXOR(part.cast("long") * _PART_STEP))
 
-    A to Z are in lower case.  Words end at spaces and tabs, and no phrase spans
-    one of the marks ``.,;:!?`` or a line end; overlapping occurrences all
-    count.  Languages are apart, and a null one is ``und``.  The row of each
-    language with 0 ``words`` and an empty phrase counts all of its words.  Null
-    and empty texts add nothing, and repeated rows count each time.  A very long
-    text is read in parts that no phrase spans.
+
+def _phrase_texts(docs: DataFrame, maps: list[bytes], homes: bytes, longest: int, everywhere: bool = False) -> DataFrame:
+    """``(lang, phrase, words, n, fp)``: phrases that ``homes`` wants from a part of the texts, with their occurrences there.
+
+    With ``everywhere``, all parts return what is wanted from part 0.  Rows with 0
+    ``words`` count all words of a language in a part.
     """
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    maps: list[bytes] = []
-    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
-        if lengths:
-            maps.append(_frequent_map(_fingerprint_counts(docs, lengths, maps), least))
-    shared = docs.sparkSession.sparkContext.broadcast(maps)
+    shared = docs.sparkSession.sparkContext.broadcast([*maps, homes])
 
     def materialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Maps(shared.value)
+        *frequent, wanted = shared.value
+        known, wanted = _Maps(frequent), np.frombuffer(wanted, np.uint8)
+        here = np.uint64(0 if everywhere else TaskContext.get().partitionId() * _PART_STEP)
         found: dict[str, Counter] = defaultdict(Counter)
 
         def passed_on() -> pa.RecordBatch:
-            rows = [(lang, text.decode(), words, n) for lang, own in found.items() for (text, words), n in own.items()]
+            rows = [(lang, text.decode(), words, n, fp) for lang, own in found.items() for (text, words, fp), n in own.items()]
             found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "phrase", "words", "n"])
+            *columns, fps = zip(*rows)
+            fps = np.array(fps, np.uint64).view(np.int64)
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(fps)], ["lang", "phrase", "words", "n", "fp"])
 
         for lang, block in _blocks(batches):
             chosen = {}
             for n, at, fps in known.candidates(block, longest):
-                good = known.frequent(fps, n)
-                chosen[n] = at[good], fps[good]
+                good = known.frequent(fps, n) & _marked(wanted, (fps >> np.uint64(20)) ^ here)
+                if good.any():
+                    chosen[n] = at[good], fps[good]
             own = found[lang]
-            own.update(block.counts(chosen))
-            own[b"", 0] += block.words
+            if chosen:
+                own.update(block.counts(chosen))
+            own[b"", 0, 0] += block.words
             if len(own) >= _HELD // 8:
                 yield passed_on()
         if found:
             yield passed_on()
 
-    counts = docs.mapInArrow(materialise, "lang string, phrase string, words long, n long")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    return docs.mapInArrow(materialise, "lang string, phrase string, words long, n long, fp long")
+
+
+def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST) -> DataFrame:
+    """``(lang, phrase, words, n)``: phrases of up to ``longest`` words that occur at least ``least`` times.
+
+    A to Z are in lower case.  Words end at spaces and tabs, and no phrase spans
+    one of the marks ``.,;:!?`` or a line end; overlapping occurrences all
+    count.  Languages are apart, and a null one is ``und``.  The row of each
+    language with 0 ``words`` and an empty phrase counts all of its words.  Null
+    and empty texts add nothing, and repeated rows count each time.  A very long
+    text is read in parts that no phrase spans.
+    """
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    maps, rounds = [], []
+    for lengths in (range(1, 2), range(2, 3), range(3, longest + 1)):
+        if lengths:
+            counts = _fingerprint_counts(docs, lengths, maps).groupBy("fp").agg(F.sum("n").alias("n"), F.min("part").alias("part"))
+            rounds.append(written(counts.where(F.col("n") >= least), "frequent-fingerprints"))
+            maps.append(_bit_map(rounds[-1], F.col("fp")))
+    frequent = reduce(DataFrame.union, rounds)
+
+    found = written(_phrase_texts(docs, maps, _home_map(frequent, F.col("part")), longest), "phrase-texts")
+    texts = found.where("words > 0").groupBy("fp").agg(F.collect_set(F.struct("lang", "phrase", "words")).alias("texts"))
+    known = written(frequent.join(texts, "fp", "left"), "known-phrases")
+    one = F.coalesce(F.size("texts"), F.lit(0)) == 1
+    totals = found.where("words = 0").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    phrases = totals.union(known.where(one).select(F.inline("texts"), "n"))
+
+    unclear = known.where(~one).select("fp")
+    if unclear.isEmpty():
+        return phrases
+    again = _phrase_texts(docs, maps, _home_map(unclear, F.lit(0)), longest, everywhere=True).where("words > 0")
+    again = again.join(unclear, "fp", "left_semi").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return phrases.union(again.where(F.col("n") >= least))
 
 
 def _exact(*factors: str | Column) -> Column:

@@ -9,9 +9,11 @@ import string
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tallyloom.llm import phrases as P
 from tallyloom.llm.queries import document_phrases
+from tallyloom.session import written
 from tests.llm.support import ODD_TEXTS, documents
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -69,6 +71,32 @@ def test_shared_fingerprints_are_told_apart(monkeypatch):
     assert {k[0].decode(): n for k, n in block.counts(chosen).items() if n} == {" ".join(p): n for p, n in expected.items() if 0 < len(p) < 3}
 
 
+def test_each_phrase_is_returned_from_one_part(spark, monkeypatch):
+    steps = {}
+    monkeypatch.setattr(P, "written", lambda df, purpose: steps.setdefault(purpose, df) if purpose == "phrase-texts" else written(df, purpose))
+    docs = documents(spark, ["one two three"] * 400, ["en"] * 400).repartition(8)
+    counts = {(r.phrase, r.n) for r in P.frequent_phrases(docs).collect()}
+    assert counts == {("", 1200), *((p, 400) for p in ("one", "two", "three", "one two", "two three", "one two three"))}
+    assert steps["phrase-texts"].where("words > 0").count() == 6
+
+
+def test_texts_that_change_parts_between_passes(spark):
+    anywhere = F.udf(lambda: random.SystemRandom().randrange(1000), "int").asNondeterministic()
+    texts = [f"w{i // 3} x{i // 3} end" for i in range(300)]
+    docs = documents(spark, texts, ["en"] * 300).repartition(8, anywhere())
+    found = {(r.phrase, r.n) for r in P.frequent_phrases(docs, least=3).collect()}
+    expected = plain_counts(texts, ["en"] * 300)["en"]
+    assert found == {(" ".join(p), n) for p, n in expected.items() if n >= 3}
+
+
+def test_long_words_of_mirrored_patterns_and_long_language_names(spark):
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    mirrored = pattern.translate(str.maketrans("ab", "ba"))
+    docs = documents(spark, [pattern] * 3 + [mirrored] * 4 + ["same"] * 7, ["language-a"] * 10 + ["language-b"] * 4)
+    found = {(r.lang, r.phrase): r.n for r in P.frequent_phrases(docs.coalesce(1), least=3).where("words > 0").collect()}
+    assert found == {("language-a", pattern): 3, ("language-a", mirrored): 4, ("language-a", "same"): 3, ("language-b", "same"): 4}
+
+
 def test_no_documents(spark):
     assert P.collocations(P.frequent_phrases(documents(spark, []))).collect() == []
 
