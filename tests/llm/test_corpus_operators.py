@@ -44,6 +44,13 @@ def test_repeated_rows_keep_one(spark):
     assert exact_copies(docs.where("doc_id < 0")).count() == 0
 
 
+def test_exact_copies_leave_no_state_store_open(spark):
+    stores = spark._jvm.org.apache.spark.sql.execution.streaming.state.RocksDBMemoryManager
+    before = stores.getNumRocksDBInstances(True)
+    assert exact_copies(documents(spark, ["a b", "c d", "a b"])).where("kept").count() == 2
+    assert stores.getNumRocksDBInstances(True) <= before
+
+
 def _fingerprint(text):
     words = WORDS.findall((text or "").translate(LOWER))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
