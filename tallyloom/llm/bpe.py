@@ -1,7 +1,7 @@
 """Byte-pair encoding of whole corpora, sharing the work of common word prefixes.
 
-A text is a sequence of words, and each distinct word is encoded once per
-batch.  New words go into a trie.  A depth-first walk keeps, for each prefix on
+A text is a sequence of words.  Each distinct word is encoded once, and known for
+as long as it keeps turning up.  New words go into a trie.  A depth-first walk keeps, for each prefix on
 the way, the last token of its encoding: it is the only token that ends there
 and may follow the last token of what precedes it.  So a prefix that many words
 share is encoded once, and a word of any length takes linear time.
@@ -23,12 +23,14 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-_BATCH_CHARS = 1 << 20
-_TRIE_CHUNKS = 1 << 13
-# Encoded chunks that are kept for later batches, as far as they were used lately.
-_KNOWN_CHUNKS = 1 << 17
-# Characters on which the Unicode versions of Python and of the tokenizers library agree.
-_LATIN = re.compile("[\x00-\u024f]*").fullmatch
+_BATCH_CHARS = 1 << 18
+_TRIE_WORDS = 1 << 12
+# Encoded words that are kept for later batches, as far as they were used lately.
+_KNOWN_WORDS = 1 << 17
+# Up to U+024F the Unicode versions of Python and of the tokenizers library agree.
+# This finds what stands between spaces or line ends and has other characters, neighbours together.
+_OTHER = "[^ \n\u0250-\U0010ffff]*+[\u0250-\U0010ffff][^ \n]*+"
+_OTHER_RUNS = re.compile(f"(?<![^ \n])({_OTHER}(?:[ \n]{_OTHER})*+)")
 
 
 def _byte_symbols() -> str:
@@ -113,7 +115,9 @@ class WordBpe:
             *inner, last = word
             node = root
             for symbol in inner:
-                node = node.setdefault(symbol, {})
+                if (child := node.get(symbol)) is None:
+                    child = node[symbol] = {}
+                node = child
             node[last + self.end] = word
         return root
 
@@ -150,36 +154,38 @@ class WordBpe:
                 depth += 1
                 todo.extend([(depth, s, child) for s, child in node.items()])
 
-    def _split(self, chunk: str) -> list[str]:
-        """The words of ``chunk``, each byte as its symbol."""
-        if _LATIN(chunk):
-            words = self._words.findall(chunk.lower())
-            return [w.encode().decode("latin-1").translate(self._symbols) for w in words]
-        normal = self._tokenizer.normalizer.normalize_str(chunk)
-        return [w for w, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode the chunks that are not known yet."""
-        if len(self._known) > _KNOWN_CHUNKS:
+    def _split(self, text: str) -> list[str]:
+        """The words of ``text``, normalised."""
+        words = []
+        # No word spans a space or a line end, so what stands between them can be split on its own.
+        for i, run in enumerate(_OTHER_RUNS.split(text)):
+            if i % 2 == 0:
+                words += self._words.findall(run.lower())
+            else:
+                normal = self._tokenizer.normalizer.normalize_str(run)
+                words += [normal[a:b] for _, (a, b) in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        return words
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet."""
+        if len(self._known) > _KNOWN_WORDS:
             self._earlier, self._known = self._known, {}
-        if len(self._follows) > _KNOWN_CHUNKS * 4:
+        if len(self._follows) > _KNOWN_WORDS * 4:
             self._follows.clear()
-        unknown = chunks.difference(self._known)
-        self._known.update({c: self._earlier[c] for c in unknown if c in self._earlier})
+        unknown = words.difference(self._known)
+        self._known.update({w: self._earlier[w] for w in unknown if w in self._earlier})
         new = sorted(unknown.difference(self._earlier))
-        for i in range(0, len(new), _TRIE_CHUNKS):
-            split = {c: self._split(c) for c in new[i : i + _TRIE_CHUNKS]}
-            words = dict(self.encode_words({w for words in split.values() for w in words}))
-            for chunk, own in split.items():
-                self._known[chunk] = b"".join(map(words.__getitem__, own))
+        for i in range(0, len(new), _TRIE_WORDS):
+            part = new[i : i + _TRIE_WORDS]
+            # Each byte as its symbol; the line ends between the words become symbols too.
+            symbols = "\n".join(part).encode().decode("latin-1").translate(self._symbols).split(self._symbols[ord("\n")])
+            encoded = dict(self.encode_words(symbols))
+            self._known.update(zip(part, map(encoded.__getitem__, symbols)))
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        # No word spans a space or a line end, so what stands between them is encoded on its own.
-        split = [
-            [p if p in self.special else p.replace("\n", " ").split(" ") for p in self._special.split(t)] for t in texts
-        ]
-        self._learn({c for parts in split for p in parts if isinstance(p, list) for c in p})
+        split = [[p if p in self.special else self._split(p) for p in self._special.split(t)] for t in texts]
+        self._learn({w for parts in split for p in parts if isinstance(p, list) for w in p})
         return [
             b"".join(
                 self.special[p].to_bytes(4, "little") if isinstance(p, str) else b"".join(map(self._known.__getitem__, p))

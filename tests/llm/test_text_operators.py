@@ -12,7 +12,7 @@ from dataclasses import replace
 import pytest
 from tokenizers import Tokenizer
 
-from tallyloom.llm.bpe import encode_documents
+from tallyloom.llm.bpe import WordBpe, encode_documents
 from tallyloom.llm.languages import predict_languages, train_language_model
 from tallyloom.llm.licences import find_licences, notices, train_licence_model
 from tallyloom.llm.line_rules import judge_documents
@@ -43,6 +43,21 @@ def test_tokens_equal_those_of_the_library(spark):
         assert rows[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_word_is_encoded_once_whatever_stands_beside_it(monkeypatch):
+    encoded, encode_words = [], WordBpe.encode_words
+
+    def noted(self, words):
+        words = list(words)
+        encoded.extend(words)
+        return encode_words(self, words)
+
+    monkeypatch.setattr(WordBpe, "encode_words", noted)
+    bpe = WordBpe(read_tokenizer())
+    bpe.encode_batch(["alpha, beta"])
+    bpe.encode_batch(["(Alpha) beta. 汉 alpha"])
+    assert "alpha" in encoded and len(encoded) == len({*encoded})
+
+
 def test_languages_of_held_out_documents(spark):
     rng = random.Random(2)
     langs = [rng.choice(["aa", "bb"]) for _ in range(120)]
