basket_rules_job: grow frequent sets round by round over merged baskets

Symptom: With ten times the baskets, the search for frequent sets took 17 times the CPU seconds and 18 times the shuffle.
Evidence: FPGrowth builds one conditional tree per input partition, so each basket was copied into more trees as the input grew; thread dumps showed its tasks mostly walking those trees to estimate their size.
Fix: Sets now grow by one item per round in DataFrame steps, from rare items to frequent ones; baskets that differ only in items that can't join a set any more become one row. Rounds are written below spark.checkpoint.dir, which the job now needs.
Effect: at 1 GB of input CPU 2050 -> 289 s, shuffle 0.21 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 0.23 GB, longest task 128 -> 6 s, peak JVM execution memory of a task 227 -> 101 MB; at 6 GB of input CPU 14654 -> 919 s, shuffle 1.19 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 15.92 -> 1.35 GB, longest task 635 -> 23 s, peak JVM execution memory of a task 793 -> 168 MB; with hot keys, at 1 GB of input CPU 1355 -> 321 s, shuffle 0.21 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 0.23 GB, longest task 78 -> 6 s, peak JVM execution memory of a task 227 -> 101 MB.

@@ -2,23 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import written
+
 
 def frequent_sets(baskets: DataFrame, n_baskets: int, percent: int = 1) -> DataFrame:
     """``(items, n)``: each set of items that at least ``percent`` % of all baskets hold, of any size.
 
     ``items`` of a basket may repeat, which changes nothing; in the result they
-    are in ascending order.  The search grows sets from frequent items only and
-    is spread over items, so no task sees all baskets.
+    are in ascending order.  Null baskets hold nothing and lower the least count
+    by their share.
+
+    Sets grow by one item per round, from rare items to frequent ones.  Between
+    rounds only the items that can still join a set are kept beside it, and
+    baskets that are then equal become one row with their number, so later
+    rounds stay small however many baskets there are.
     """
     least = max(-(-n_baskets * percent // 100), 1)
-    # Half a basket below the least count keeps rounding from raising it.
-    search = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(n_baskets, 1))
-    sets = search.fit(baskets.select(F.array_distinct("items").alias("items"))).freqItemsets
-    return sets.select(F.sort_array("items").alias("items"), F.col("freq").alias("n"))
+    known = baskets.where(F.col("items").isNotNull()).count()
+    # Half a basket below the least count keeps the share of null baskets from raising it.
+    least = math.ceil((least - 0.5) / max(n_baskets, 1) * known)
+    # ``n`` baskets hold all of ``items``, and of the items that may join them those in ``rest``.
+    rows = baskets.select(F.slice("items", 1, 0).alias("items"), F.array_distinct("items").alias("rest"), F.lit(1).alias("n"))
+    rounds = []
+    while True:
+        joining = rows.select("items", F.explode("rest").alias("item"), "n").groupBy("items", "item").agg(F.sum("n").alias("n"))
+        joining = written(joining.where(F.col("n") >= least), "frequent-sets")
+        rounds.append(joining.select(F.sort_array(F.concat("items", F.array("item"))).alias("items"), "n"))
+        if joining.isEmpty():
+            return reduce(DataFrame.unionByName, rounds)
+        rows = next_rows(rows, joining)
+
+
+def next_rows(rows: DataFrame, joining: DataFrame) -> DataFrame:
+    """``(items, rest, n)`` of the next round of :func:`frequent_sets`, from those of this one.
+
+    ``joining`` holds, as ``(items, item, n)``, which items form a frequent set with
+    ``items``.  Each such set gets as ``rest`` the more frequent ones that may join it.
+    """
+    by_count = F.sort_array(F.collect_list(F.struct("n", "item")))
+    order = joining.groupBy("items").agg(by_count.alias("order")).select("items", F.col("order.item").alias("order"))
+    kept = rows.join(order, "items").select("items", F.array_intersect("order", "rest").alias("rest"), "n")
+    merged = written(kept.where(F.size("rest") > 1).groupBy("items", "rest").agg(F.sum("n").alias("n")), "basket-rests")
+    longer = merged.select("items", "rest", "n", F.posexplode("rest").alias("at", "item")).where(F.col("at") < F.size("rest") - 1)
+    return longer.select(F.concat("items", F.array("item")).alias("items"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "n")
 
 
 def basket_rules(sets: DataFrame, n_baskets: int) -> DataFrame:

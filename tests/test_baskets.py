@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from tallyloom.operators.baskets import basket_rules, frequent_sets
+from tallyloom.operators.baskets import basket_rules, frequent_sets, next_rows
 from tallyloom.plans import jobs
 from tests.support import assert_same_rows
 
@@ -36,6 +36,24 @@ def test_sets_and_rules_of_any_size(spark):
     assert frequent_sets(table.where("size(items) > 99"), 0).count() == 0
 
 
+def test_null_baskets_lower_the_least_count(spark):
+    baskets = [["a", "b"]] * 3 + [["a", "a"], ["c"], []] + [None] * 4
+    sets = frequent_sets(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), len(baskets), 50)
+    assert {tuple(r["items"]): r.n for r in sets.collect()} == {("a",): 4, ("b",): 3, ("a", "b"): 3}
+
+
+def test_rounds_do_not_grow_with_the_baskets(spark):
+    """Baskets that differ only in rare items are one row from the first round on."""
+    for times in (10, 500):
+        rows = [([], [f"rare{i}", *"cab"], 1) for i in range(times)] + [([], ["b", f"other{i}"], 1) for i in range(times)]
+        joining = [([], "a", times), ([], "b", 2 * times), ([], "c", times)]
+        found = next_rows(
+            spark.createDataFrame(rows, "items array<string>, rest array<string>, n long"),
+            spark.createDataFrame(joining, "items array<string>, item string, n long"),
+        )
+        assert sorted(map(tuple, found.collect())) == [(["a"], ["c", "b"], times), (["c"], ["b"], times)]
+
+
 def test_job_reads_lines_and_writes_sets(spark, tmp_path):
     (tmp_path / "in.txt").write_bytes(b"b a a\r\na b c\n\n  \n")
     done = jobs.basket_rules_job(spark, str(tmp_path / "in.txt"), str(tmp_path / "out"), "text")
