@@ -1,10 +1,10 @@
 """What each host does in order: its visits, and which endpoint it requests after which.
 
 Both need the order of a host's requests, yet one host may send a large share of
-them.  So no task ever takes all requests of a host.  Time is cut into slices, a
-*slice edge* holds the first and the last request of a host in a slice, and only
-edges are put in order per host.  Their number depends on the time that a log
-covers, not on how much it holds.
+them.  So no task ever takes all requests of a host.  Time is cut into slices, and
+requests are put in order within a slice.  For visits, only *slice edges*, the
+first and the last request of a host in a slice, are put in order per host.  Their
+number depends on the time that a log covers, not on how much it holds.
 
 Requests of a host are in the order of their instant, log file and byte offset.
 """
@@ -20,7 +20,9 @@ from tallyloom.operators.logs import parse_access_log
 
 # A longer pause ends a visit.
 PAUSE_SECONDS = 30 * 60
-_STEP_SECONDS = 60
+# Slices in which steps are found.  In longer ones fewer requests belong to two
+# slices; in shorter ones a task takes less of a busy host.
+STEP_SECONDS = 3 * 60 * 60
 
 
 def timed_requests(lines: DataFrame) -> DataFrame:
@@ -72,20 +74,17 @@ def site_visits(requests: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
     )
 
 
-def endpoint_steps(requests: DataFrame, pause: int = PAUSE_SECONDS, seconds: int = _STEP_SECONDS) -> DataFrame:
+def endpoint_steps(requests: DataFrame, pause: int = PAUSE_SECONDS, seconds: int = STEP_SECONDS) -> DataFrame:
     """``(endpoint, next_endpoint)`` for each request and its host's very next one, at most ``pause`` seconds later.
 
-    Steps inside a slice of ``seconds`` are found there; the step out of a slice
-    leads from its last request to the first of the host's next slice.
+    A request is in its own slice of ``seconds``, and in earlier ones that end at
+    most ``pause`` seconds before it.  So each slice holds every step that begins in it.
     """
-    inside = Window.partitionBy("host", "slice").orderBy("request")
-    near = requests.select("host", "request", _slice(seconds)).select(
-        "host", "request", F.lead("request").over(inside).alias("next"), F.lag("request").over(inside).isNull().alias("is_first")
-    )
-    between = Window.partitionBy("host").orderBy("request")
-    edges = near.where("is_first OR next IS NULL")
-    across = edges.select("request", F.lead("request").over(between).alias("following"), "next").where("next IS NULL")
-    steps = near.select("request", "next").unionByName(across.select("request", F.col("following").alias("next")))
+    at = F.unix_seconds("request.at")
+    slices = F.sequence(F.floor((at - pause) / seconds), F.floor(at / seconds))
+    placed = requests.select("host", "request", F.explode(slices).alias("slice"))
+    following = F.lead("request").over(Window.partitionBy("host", "slice").orderBy("request"))
+    steps = placed.select("request", "slice", following.alias("next")).where(F.floor(at / seconds) == F.col("slice"))
     return steps.where(_pause(F.col("request"), F.col("next")) <= pause).select(
         F.col("request.endpoint").alias("endpoint"), F.col("next.endpoint").alias("next_endpoint")
     )

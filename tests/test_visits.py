@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyloom.functions.accesslog import request_instant_any_offset
-from tallyloom.operators.visits import endpoint_transitions, site_visits
+from tallyloom.operators.visits import endpoint_steps, endpoint_transitions, site_visits
 from tests.support import assert_same_rows
 
 SCHEMA = "host string, request struct<at: timestamp, log_file: string, byte_offset: long, endpoint: string>"
@@ -59,6 +59,17 @@ def test_steps_lead_to_the_very_next_request(spark, by_host):
     assert_same_rows(found.collect(), [(a, b, n, totals[a], n / totals[a]) for (a, b), n in steps.items()])
 
 
+def test_steps_do_not_depend_on_the_slices(spark, by_host):
+    steps = [(a[3], b[3]) for r in by_host.values() for a, b in zip(r, r[1:]) if (b[0] - a[0]).total_seconds() <= 1800]
+    for seconds in (700, 1800, 10**6):
+        assert_same_rows(endpoint_steps(spark.createDataFrame(_requests(), SCHEMA), seconds=seconds).collect(), steps)
+
+
+def test_steps_shuffle_requests_once(spark):
+    steps = endpoint_steps(spark.createDataFrame(_requests(), SCHEMA))
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_no_requests(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert site_visits(nothing).count() == endpoint_transitions(nothing).count() == 0
