two_step_neighbor_frequencies: multiply well-filled rows as full matrices

Symptom: With 41 million result rows, the query took 94 to 98 CPU seconds, 54 to 55 of them in Python.
Evidence: A profile of one cell spent nearly all its time on gathering and adding up 354 million products one by one; 304 million of them came from items that are common on both sides. Names were also looked up for every result row.
Fix: Where an item has at least an eighth of all possible neighbors on both sides of the product, its part is now multiplied as a full matrix; the rest is added up as before. Names are looked up once per row and column of a cell.
Effect: at 1 GB of input CPU 1086 -> 603 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2591 -> 1551 s, shuffle 2.78 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 45 -> 42 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 1 GB of input CPU 1105 -> 511 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -16,6 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _OUT_ROWS = 1 << 16
+# A row or column is well filled if at least one in so many of its places is.
+_FILLED = 8
+# Places of a full matrix that are worked on at once.
+_BLOCK = 1 << 18
 
 
 class _Rows:
@@ -30,27 +34,60 @@ class _Rows:
         self.ends = np.concatenate([[0], np.cumsum(counts)])
 
 
-def _products(first: _Rows, second: _Rows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each row of the product that isn't empty: its key, its columns and its values."""
-    width = int(second.columns.max()) + 1
+def _full(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, width: int) -> np.ndarray:
+    """The matrix with ``values`` at these places, summed where places repeat, and 0 elsewhere."""
+    return np.bincount(rows * width + columns, values, height * width).reshape(height, width)
+
+
+def _well_filled(at: np.ndarray, height: int, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Which rows of the second matrix are well filled, as is the column of the first that meets them.
+
+    ``at`` has the row of the second matrix that each value of the first meets,
+    ``height`` the number of rows of the first, ``lengths`` how many values each row
+    of the second has in its ``width`` columns.
+    """
+    return (np.bincount(at, minlength=len(lengths)) * _FILLED >= height) & (lengths * _FILLED >= width)
+
+
+def _products(first: _Rows, second: _Rows, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row of the product that isn't empty: its key, its columns and its values.
+
+    ``second`` has columns below ``width``.  Where a column of ``first`` and the row
+    of ``second`` that it meets are both well filled, they are multiplied as full
+    matrices: that takes more products, but far less time for each.
+    """
+    at = np.minimum(np.searchsorted(second.keys, first.columns).astype(np.int32), len(second.keys) - 1)
+    met = second.keys[at] == first.columns
+    lengths = np.diff(second.ends)
+    filled = _well_filled(at[met], len(first.keys), lengths, width)
+    place, height = np.cumsum(filled) - 1, int(filled.sum())
+    own = np.repeat(filled, lengths)
+    full = _full(np.repeat(np.arange(height), lengths[filled]), second.columns[own], second.values[own], height, width)
+    in_full, in_rest = met & filled[at], met & ~filled[at]
+    step = max(_BLOCK // max(width, height), 1)
     for k, key in enumerate(first.keys):
+        if height and k % step == 0:
+            ends = first.ends[k : k + step + 1]
+            block = np.arange(ends[0], ends[-1])[in_full[ends[0] : ends[-1]]]
+            rows = np.searchsorted(ends, block, "right") - 1
+            sums = _full(rows, place[at[block]], first.values[block], len(ends) - 1, height) @ full
         own = slice(first.ends[k], first.ends[k + 1])
-        at = np.minimum(np.searchsorted(second.keys, first.columns[own]), len(second.keys) - 1)
-        met = second.keys[at] == first.columns[own]
-        at, p = at[met], first.values[own][met]
-        sizes = second.ends[at + 1] - second.ends[at]
+        met_rows, p = at[own][in_rest[own]], first.values[own][in_rest[own]]
+        sizes = lengths[met_rows]
         total = int(sizes.sum())
-        if not total:
-            continue
-        places = np.repeat(second.ends[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(total)
+        places = np.repeat(second.ends[met_rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(total)
         columns, values = second.columns[places], np.repeat(p, sizes) * second.values[places]
-        if width <= 8 * total:
-            sums = np.bincount(columns, values, width)
-            found = np.flatnonzero(sums)
-            yield key, found, sums[found]
+        if height or width <= 8 * total:
+            row = np.bincount(columns, values, width)
+            if height:
+                row = row + sums[k % step]
+            found = np.flatnonzero(row)
+            values = row[found]
         else:
-            found, place = np.unique(columns, return_inverse=True)
-            yield key, found, np.bincount(place, values)
+            found, place_of = np.unique(columns, return_inverse=True)
+            values = np.bincount(place_of, values)
+        if len(found):
+            yield key, found, values
 
 
 def cell_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,15 +108,21 @@ def cell_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, names = np.concatenate(ids), pa.chunked_array(names, pa.string()).combine_chunks()
     order = np.argsort(ids)
     ids = ids[order]
+    first, second = _Rows(parts.pop("first")), _Rows(parts.pop("second"))
+    columns, places = np.unique(second.columns, return_inverse=True)
+    second.columns = places.astype(np.int32)
+    del places
+    column_names = order[np.searchsorted(ids, columns)]
 
     def batch_of(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        items = np.repeat([key for key, _, _ in found], [len(c) for _, c, _ in found])
+        keys = order[np.searchsorted(ids, [key for key, _, _ in found])]
+        items = np.repeat(keys, [len(c) for _, c, _ in found])
         targets, values = (np.concatenate([f[i] for f in found]) for i in (1, 2))
-        named = [names.take(pa.array(order[np.searchsorted(ids, x)])) for x in (items, targets)]
+        named = [names.take(pa.array(x)) for x in (items, column_names[targets])]
         return pa.RecordBatch.from_arrays([*named, pa.array(values)], ["item", "target", "prob2"])
 
     held, size = [], 0
-    for row in _products(_Rows(parts["first"]), _Rows(parts["second"])):
+    for row in _products(first, second, len(columns)):
         held.append(row)
         size += len(row[1])
         if size >= _OUT_ROWS:
